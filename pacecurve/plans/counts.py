@@ -10,7 +10,8 @@ from pacecurve.plans import inputs as I
 from pacecurve.plans.rules import DEFAULT_RULES
 from pacecurve.session import fresh_dir
 from pacecurve.sources import tables as T
-from pacecurve.sources.wide import day_columns, header_table, latest_cell_sql, long_counts, unpivot_days
+from pacecurve.sources.wide import (day_columns, header_table, is_narrow, latest_cell_sql, long_counts,
+                                    unpivot_days)
 
 
 def wide_header_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,7 +177,7 @@ def country_day_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     for series, wide in I.wide_feeds(spark, data_dir).items():
         days, _ = day_columns(spark, wide)
         parts.append(unpivot_days(wide, {"country": F.col("country_region"),
-                                         "series": F.lit(series)}, days))
+                                         "series": F.lit(series)}, days, narrow=is_narrow(wide)))
     cells = parts[0].unionByName(parts[1]).where(F.col("cumulative").isNotNull())
     return cells.groupBy("country", "series", "date").agg(F.sum("cumulative").alias("total"))
 

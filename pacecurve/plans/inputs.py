@@ -9,7 +9,7 @@ from pacecurve.functions.text import replace_all
 from pacecurve.operators import series as S
 from pacecurve.plans.rules import DEFAULT_RULES, ReportRules
 from pacecurve.sources import tables as T
-from pacecurve.sources.wide import day_columns, unpivot_days
+from pacecurve.sources.wide import day_columns, is_narrow, unpivot_days
 
 FIRST = "people_vaccinated_per_hundred"
 FULL = "people_fully_vaccinated_per_hundred"
@@ -57,9 +57,11 @@ def entity_counts(spark: SparkSession, data_dir: str, progress_df: DataFrame,
     parts = []
     for series, wide in wide_feeds(spark, data_dir).items():
         days, _ = day_columns(spark, wide)
+        narrow = is_narrow(wide)
         rows = wide.withColumn("_entity", replace_all(F.col("country_region"), rules.feed_rewrites))
         rows = rows.join(entities, rows["_entity"] == entities["location"], "left_semi")
-        parts.append(unpivot_days(rows, {"entity": F.col("_entity"), "series": F.lit(series)}, days))
+        parts.append(unpivot_days(rows, {"entity": F.col("_entity"), "series": F.lit(series)}, days,
+                                  narrow=narrow))
     return parts[0].unionByName(parts[1])
 
 
@@ -67,12 +69,13 @@ def aligned_counts(spark: SparkSession, data_dir: str, progress_df: DataFrame,
                    rules: ReportRules = DEFAULT_RULES) -> DataFrame:
     """Entity and total series aligned on their onset, clustered by entity.
 
-    Shuffles: the roll-up (combined map-side, shared with the total) and
-    one repartition on the entity; every later per-entity step reuses it.
+    Shuffles: the roll-up (combined map-side, the total in the same
+    aggregate) and one repartition on the entity; every later per-entity
+    step reuses it.
     """
-    rollup = S.rollup_series(entity_counts(spark, data_dir, progress_df, rules))
-    total = S.total_series(rollup, label=rules.total_label)
-    clustered = S.cluster_by_entity(rollup.unionByName(total))
+    rollup = S.rollup_with_total(entity_counts(spark, data_dir, progress_df, rules),
+                                 label=rules.total_label)
+    clustered = S.cluster_by_entity(rollup)
     return S.align_to_onset(clustered, period=rules.period)
 
 
