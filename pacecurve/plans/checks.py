@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pacecurve.plans import inputs as I
 from pacecurve.plans.progress import MEASURES
 from pacecurve.sources import tables as T
-from pacecurve.sources.wide import cells_sql, dates_sql, day_columns
+from pacecurve.sources.wide import cells_sql, dates_sql, day_columns, is_narrow, spread
 
 
 def progress_repeated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +79,8 @@ def _feed_arrays(spark, data_dir):
         days, _ = day_columns(spark, wide)
         cells = F.expr(cells_sql(days))
         dates = F.expr(dates_sql(days))
-        parts.append(wide.select(F.lit(series).alias("series"), F.col("country_region").alias("country"),
+        rows = spread(wide) if is_narrow(wide) else wide
+        parts.append(rows.select(F.lit(series).alias("series"), F.col("country_region").alias("country"),
                                  F.col("province_state").alias("province"), cells.alias("cells"),
                                  dates.alias("dates")))
     return parts[0].unionByName(parts[1])

@@ -11,7 +11,7 @@ from pacecurve.plans.rules import DEFAULT_RULES
 from pacecurve.session import fresh_dir
 from pacecurve.sources import tables as T
 from pacecurve.sources.wide import (day_columns, header_table, is_narrow, latest_cell_sql, long_counts,
-                                    unpivot_days)
+                                    spread, unpivot_days)
 
 
 def wide_header_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,7 +218,7 @@ def province_case_share(spark: SparkSession, data_dir: str) -> DataFrame:
     wide = T.read_table(spark, data_dir, T.CONFIRMED)
     days, _ = day_columns(spark, wide)
     last = F.expr(latest_cell_sql(days))
-    rows = wide.select(F.col("country_region").alias("country"),
+    rows = (spread(wide) if is_narrow(wide) else wide).select(F.col("country_region").alias("country"),
                        F.col("province_state").alias("province"), last.alias("last"))
     totals = rows.groupBy(F.col("country").alias("_c")).agg(F.sum("last").alias("_total"))
     joined = rows.join(totals, rows["country"] == totals["_c"], "left")

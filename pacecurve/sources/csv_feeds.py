@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def read_feed(spark: SparkSession, path: str, types: Mapping[str, str] | None = None,
@@ -26,8 +25,16 @@ def read_feed(spark: SparkSession, path: str, types: Mapping[str, str] | None =
           .option("encoding", "UTF-8").csv(path))
     if not types:
         return df
-    cols = []
-    for c in df.columns:
-        col = F.col(f"`{c}`")
-        cols.append(col.try_cast(types[c]).alias(c) if c in types else col)
-    return df.select(*cols)
+    exprs = [f"try_cast({_q(c)} AS {types[c]}) AS {_q(c)}" if c in types else _q(c)
+             for c in df.columns]
+    return df.selectExpr(*exprs)
+
+
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def write_feed(df: DataFrame, path: str, sep: str = ",") -> None:
+    """Publish ``df`` as a headed CSV feed (missing values as ``NA``)."""
+    (df.write.mode("overwrite").option("header", True).option("sep", sep)
+     .option("nullValue", "NA").option("escape", '"').csv(path))
