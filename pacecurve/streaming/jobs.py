@@ -99,7 +99,8 @@ def _pace_state_fn(last_n: int, target: float, period: int):
         weeks = ((target - v_new) / step) / period if step else None
         yield pd.DataFrame({"location": [key[0]], "iso_code": [kept[newest[0]][1]],
                             "date": [newest[0]], "first_pct": [v_new],
-                            "weekly_rate": [weekly], "weeks_to_target": [weeks]})
+                            "weekly_rate": pd.array([weekly], dtype="Float64"),
+                            "weeks_to_target": pd.array([weeks], dtype="Float64")})
     return update
 
 
