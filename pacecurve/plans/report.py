@@ -75,9 +75,18 @@ def scored_report(report: DataFrame) -> DataFrame:
     return add_scores(report, {"weeks_to_target": "time_score", "weekly_rate": "pace_score"})
 
 
+def stored_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report stored once in the shared folder and read back.
+
+    Scoring reads the report twice (table bounds, then rows); reading the
+    stored copy computes the feeds once and cuts the lineage.
+    """
+    return publish_report(spark, data_dir, fresh_dir(spark, "report"))
+
+
 def minmax_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report rows with table-relative scores for weeks to target and weekly pace."""
-    return scored_report(progress_report(spark, data_dir)).select(
+    return scored_report(stored_report(spark, data_dir)).select(
         "label", "weeks_to_target", "weekly_rate", "time_score", "pace_score")
 
 
@@ -86,7 +95,7 @@ def heat_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Low weeks-to-target is green; for pace the ramp runs the other way.
     """
-    scored = scored_report(progress_report(spark, data_dir))
+    scored = scored_report(stored_report(spark, data_dir))
     cells = heat_cells(scored, {"time_score": ("time_colour", False), "pace_score": ("pace_colour", True)})
     return cells.select("label", "time_colour", "pace_colour",
                         number_text(F.col("weeks_to_target"), 0).alias("time_text"),
