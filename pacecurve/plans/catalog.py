@@ -70,4 +70,5 @@ JOBS = {
     "minmax_scores": report.minmax_scores,
     "heat_table": report.heat_table,
     "progress_feed_load": report.progress_feed_load,
+    "full_dose_report": report.full_dose_report,
 }

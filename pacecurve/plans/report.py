@@ -13,7 +13,7 @@ from pacecurve.operators.matching import enrich
 from pacecurve.operators.quality import keep_reportable
 from pacecurve.operators.scoring import heat_cells, minmax_scores as add_scores, number_text
 from pacecurve.plans import inputs as I
-from pacecurve.plans.progress import first_dose_pace
+from pacecurve.plans.progress import first_dose_pace, full_dose_pace
 from pacecurve.plans.rules import DEFAULT_RULES, ReportRules
 from pacecurve.session import fresh_dir
 from pacecurve.sources.sinks import read_report, write_report
@@ -22,11 +22,12 @@ REPORT_COLUMNS = ("label", "updated", "first_pct", "weekly_rate", "weeks_to_targ
 
 
 def build_report(pace: DataFrame, curves: DataFrame, codes: DataFrame, dictionary: DataFrame,
-                 rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+                 rules: ReportRules = DEFAULT_RULES, share: str = "first_pct") -> DataFrame:
     """Compose forecasts, curves and labels into the published, sorted rows.
 
-    ``pace`` is one row per entity (first-dose forecast), ``curves`` one row
-    per entity with ``cases`` and ``deaths`` arrays.
+    ``pace`` is one row per entity (a forecast whose coverage column is
+    ``share``), ``curves`` one row per entity with ``cases`` and ``deaths``
+    arrays.
     """
     c = curves.select(F.col("entity").alias("_entity"), "cases", "deaths")
     rows = pace.join(c, pace["location"] == c["_entity"], "left").drop("_entity")
@@ -39,11 +40,11 @@ def build_report(pace: DataFrame, curves: DataFrame, codes: DataFrame, dictionar
     out = rows.select(
         "label",
         day_month_text(F.col("date"), rules.month_language).alias("updated"),
-        round_half_even(F.col("first_pct"), 2).alias("first_pct"),
+        round_half_even(F.col(share), 2).alias(share),
         "weekly_rate",
         round_half_even(F.col("weeks_to_target"), 0).cast("bigint").alias("weeks_to_target"),
         "cases", "deaths")
-    return out.orderBy(F.col("first_pct").desc_nulls_last(), F.col("label").asc_nulls_last())
+    return out.orderBy(F.col(share).desc_nulls_last(), F.col("label").asc_nulls_last())
 
 
 def report_inputs(spark: SparkSession, data_dir: str, rules: ReportRules = DEFAULT_RULES):
@@ -59,6 +60,17 @@ def progress_report(spark: SparkSession, data_dir: str, rules: ReportRules = DEF
     return build_report(pace, curves, I.codes(spark, data_dir), I.dictionary(spark, data_dir), rules)
 
 
+def full_dose_report(spark: SparkSession, data_dir: str,
+                     rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    """The report driven by the fully vaccinated share: its coverage, pace and
+    weeks to 100%, with the same curves, labels, filters and order."""
+    progress = I.progress(spark, data_dir, exclude=rules.excluded_entities)
+    pace = full_dose_pace(progress, rules)
+    curves = I.curves(spark, data_dir, progress, rules)
+    return build_report(pace, curves, I.codes(spark, data_dir), I.dictionary(spark, data_dir), rules,
+                        share="full_pct")
+
+
 def publish_report(spark: SparkSession, data_dir: str, out: str,
                    rules: ReportRules = DEFAULT_RULES) -> DataFrame:
     """Write the report to ``out`` (replacing an earlier write) and read it back."""

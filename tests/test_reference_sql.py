@@ -8,7 +8,7 @@ from pacecurve.plans.catalog import JOBS
 from pacecurve.plans.sql import available, reference_sql
 from tests.conftest import duck_for, rows_of_duck, rows_of_spark, sort_key
 
-ORDERED = {"progress_report", "report_round_trip", "coverage_rank"}
+ORDERED = {"progress_report", "report_round_trip", "coverage_rank", "full_dose_report"}
 
 
 @pytest.fixture(scope="module")
