@@ -44,19 +44,30 @@ def _run(writer, checkpoint: str, available_now: bool = True):
 
 def ingest_progress(spark: SparkSession, source: str, schema: T.StructType, table: str,
                     quarantine: str, checkpoint: str, max_files: int = 1,
-                    available_now: bool = True):
+                    available_now: bool = True, lateness: str | None = None):
     """Append each new entity-day of the progress feed to ``table`` once.
 
     Repeats within or across batches are dropped by the streaming
     de-duplication state (keyed by entity and day, held in the checkpoint);
     late rows are applied whenever they arrive.  Rows without a location or
     day go to ``quarantine``.  Both sinks are exactly-once file sinks.
+
+    The state holds one key per entity-day seen.  ``lateness`` (for example
+    ``"90 days"``) bounds it instead: keys older than the newest report day
+    minus ``lateness`` are dropped from the state, and rows that late are
+    no longer de-duplicated against earlier ones.
     """
     rows = _stream(spark, source, schema, max_files)
     valid = F.col("location").isNotNull() & F.col("date").isNotNull()
     q1 = _run(rows.where(~valid).writeStream.format("parquet").option("path", quarantine),
               f"{checkpoint}/quarantine", available_now)
-    clean = rows.where(valid).select(*PROGRESS_COLUMNS).dropDuplicates(["location", "date"])
+    clean = rows.where(valid).select(*PROGRESS_COLUMNS)
+    if lateness:
+        clean = (clean.withColumn("_day", F.col("date").cast("timestamp"))
+                 .withWatermark("_day", lateness)
+                 .dropDuplicatesWithinWatermark(["location", "date"]).drop("_day"))
+    else:
+        clean = clean.dropDuplicates(["location", "date"])
     q2 = _run(clean.writeStream.format("parquet").option("path", table).outputMode("append"),
               f"{checkpoint}/table", available_now)
     return q1, q2

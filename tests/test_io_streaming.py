@@ -72,3 +72,16 @@ def test_pace_and_ingest_streams_survive_restart_and_late_rows(spark):
     table = spark.read.parquet(f"{root}/table")
     assert table.count() == len(rows)
     assert table.select("location", "date").distinct().count() == len(rows)
+
+
+def test_ingest_with_bounded_state_still_drops_repeats(spark):
+    rows = _progress_rows(6)
+    root = fresh_dir(spark, "stream-bounded")
+    src = f"{root}/source"
+    schema = spark.createDataFrame(rows, PROGRESS_SCHEMA).schema
+    for part in (rows, rows[:3]):
+        spark.createDataFrame(part, PROGRESS_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+        J.ingest_progress(spark, src, schema, f"{root}/table", f"{root}/q", f"{root}/ckpt",
+                          lateness="30 days")
+    table = spark.read.parquet(f"{root}/table")
+    assert table.count() == len(rows)
