@@ -53,13 +53,37 @@ def report_inputs(spark: SparkSession, data_dir: str, rules: ReportRules = DEFAU
     return first_dose_pace(progress, rules), I.curves(spark, data_dir, progress, rules)
 
 
-def progress_report(spark: SparkSession, data_dir: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
-    """One published row per reportable entity: coverage, pace, weeks to 100%,
-    weekly case and death curves; sorted by coverage, then label."""
+def report_rows(spark: SparkSession, data_dir: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    """The report's rows as a lazy, sorted DataFrame (nothing written)."""
     pace, curves = report_inputs(spark, data_dir, rules)
     return build_report(pace, curves, I.codes(spark, data_dir), I.dictionary(spark, data_dir), rules)
 
 
+def publish_report(spark: SparkSession, data_dir: str, out: str,
+                   rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    """Write the report to ``out`` (replacing an earlier write) and read it back."""
+    write_report(report_rows(spark, data_dir, rules), out)
+    return read_report(spark, out)
+
+
+def progress_report(spark: SparkSession, data_dir: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    """One published row per reportable entity: coverage, pace, weeks to 100%,
+    weekly case and death curves; sorted by coverage, then label.
+
+    The report is stored as Parquet (arrays and row order kept) in a new
+    folder under the shared folder and returned as read back from it.
+    """
+    return publish_report(spark, data_dir, fresh_dir(spark, "report"), rules)
+
+
+def report_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report written twice to one new folder and read back in order: the
+    second write replaces the first."""
+    out = fresh_dir(spark, "report")
+    publish_report(spark, data_dir, out)
+    return publish_report(spark, data_dir, out)
+
+
 def full_dose_report(spark: SparkSession, data_dir: str,
                      rules: ReportRules = DEFAULT_RULES) -> DataFrame:
     """The report driven by the fully vaccinated share: its coverage, pace and
@@ -71,18 +95,6 @@ def full_dose_report(spark: SparkSession, data_dir: str,
                         share="full_pct")
 
 
-def publish_report(spark: SparkSession, data_dir: str, out: str,
-                   rules: ReportRules = DEFAULT_RULES) -> DataFrame:
-    """Write the report to ``out`` (replacing an earlier write) and read it back."""
-    write_report(progress_report(spark, data_dir, rules), out)
-    return read_report(spark, out)
-
-
-def report_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report written to a new folder as Parquet and read back in order."""
-    return publish_report(spark, data_dir, fresh_dir(spark, "report"))
-
-
 def scored_report(report: DataFrame) -> DataFrame:
     return add_scores(report, {"weeks_to_target": "time_score", "weekly_rate": "pace_score"})
 
@@ -93,7 +105,7 @@ def stored_report(spark: SparkSession, data_dir: str) -> DataFrame:
     Scoring reads the report twice (table bounds, then rows); reading the
     stored copy computes the feeds once and cuts the lineage.
     """
-    return publish_report(spark, data_dir, fresh_dir(spark, "report"))
+    return progress_report(spark, data_dir)
 
 
 def minmax_scores(spark: SparkSession, data_dir: str) -> DataFrame:
