@@ -22,20 +22,34 @@ def _forecast(newest: Column, oldest: Column, n: Column, target: float, period:
     return weekly, weeks
 
 
+def distinct_days(df: DataFrame, keys: Sequence[str], date: str, value: str,
+                  carry: Sequence[str] = ()) -> DataFrame:
+    """One row per (keys, carry, date) with a non-NULL ``value``; copies collapse.
+
+    ``carry`` columns are fixed per entity-day, so they join the grouping
+    key; the only aggregated column is the numeric value, which keeps the
+    aggregate a hash aggregate.  It is combined map-side: however many copies
+    one entity-day has, each map task sends at most one row of it through the
+    shuffle, and every later per-entity step sees one row per day.
+    """
+    return (df.where(F.col(value).isNotNull())
+            .groupBy(*keys, *carry, date)
+            .agg(F.max(value).alias(value)))
+
+
 def latest_n(df: DataFrame, keys: Sequence[str], date: str, value: str, n: int = 7,
-             rank: str = "rank") -> DataFrame:
-    """The newest ``n`` distinct dates per key with a non-NULL ``value``.
+             rank: str = "rank", carry: Sequence[str] = ()) -> DataFrame:
+    """The newest ``n`` distinct dates per key with a non-NULL ``value``:
+    ``keys``, ``date``, ``value``, ``carry`` and ``rank`` (1 is the newest).
 
-    ``dense_rank`` gives copies of one row the same rank, so copies never
-    push a distinct date out of the window; they are collapsed afterwards on
-    the window's own partitioning.  Catalyst turns the rank filter into a
-    ``WindowGroupLimit`` applied before and after the shuffle.
+    Copies are collapsed first (:func:`distinct_days`), so the dates are
+    unique and ``row_number`` is the rank.  Catalyst turns the rank filter
+    into a ``WindowGroupLimit`` applied before the shuffle on ``keys`` as
+    well as after it, so at most ``n`` rows per key leave each task.
     """
     w = Window.partitionBy(*keys).orderBy(F.col(date).desc())
-    ranked = (df.where(F.col(value).isNotNull())
-              .withColumn(rank, F.dense_rank().over(w))
-              .where(F.col(rank) <= n))
-    return ranked.dropDuplicates([*keys, date])
+    days = distinct_days(df, keys, date, value, carry)
+    return days.withColumn(rank, F.row_number().over(w)).where(F.col(rank) <= n)
 
 
 def pace_to_target(df: DataFrame, keys: Sequence[str], date: str, value: str,
@@ -44,13 +58,11 @@ def pace_to_target(df: DataFrame, keys: Sequence[str], date: str, value: str,
     """One row per key with a value: ``keys``, ``carry``, ``date``, newest value,
     ``weekly_rate`` and ``weeks_to_target``.
 
-    ``carry`` columns are taken from the newest row.  One shuffle on ``keys``:
-    the rank window and the aggregate share its partitioning.
+    ``carry`` columns are taken from the newest row.  After the map-side
+    collapse of copies, the rank window and the aggregate share one
+    partitioning on ``keys``.
     """
-    w = Window.partitionBy(*keys).orderBy(F.col(date).desc())
-    top = (df.where(F.col(value).isNotNull())
-           .withColumn("_rank", F.dense_rank().over(w))
-           .where(F.col("_rank") <= last_n))
+    top = latest_n(df, keys, date, value, n=last_n, rank="_rank", carry=carry)
     agg = top.groupBy(*keys).agg(
         F.max("_rank").alias("_n"),
         F.max(date).alias(date),
@@ -71,8 +83,7 @@ def pace_history(df: DataFrame, keys: Sequence[str], date: str, value: str,
     entity-day cannot inflate one window partition; a sliding frame of
     ``last_n`` rows then gives each day's newest and oldest values.
     """
-    daily = (df.where(F.col(value).isNotNull())
-             .groupBy(*keys, date).agg(F.max(value).alias(value)))
+    daily = distinct_days(df, keys, date, value)
     w = Window.partitionBy(*keys).orderBy(date).rowsBetween(-(last_n - 1), 0)
     n = F.count(F.lit(1)).over(w)
     oldest = F.first(value).over(w)

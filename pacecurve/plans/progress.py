@@ -28,7 +28,7 @@ def full_dose_pace(progress_df: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
 def latest_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven newest first-dose observations of every entity, rank 1 newest."""
     df = I.progress(spark, data_dir)
-    top = P.latest_n(df, ["location"], "date", I.FIRST, n=DEFAULT_RULES.last_n)
+    top = P.latest_n(df, ["location"], "date", I.FIRST, n=DEFAULT_RULES.last_n, carry=["iso_code"])
     return top.select("location", "iso_code", "date", F.col(I.FIRST).alias("first_pct"),
                       F.col("rank").cast("int").alias("rank"))
 

@@ -90,3 +90,23 @@ def test_plan_uses_group_limit_and_no_python(progress):
         .executedPlan().toString()
     assert "WindowGroupLimit" in plan
     assert "Python" not in plan
+
+
+def test_hot_entity_of_copies_collapses_before_shuffle(spark):
+    # one entity holds most rows, nearly all copies of its nine days
+    rows = [("hot", "XH", D0 + timedelta(days=d % 9), float(d % 9)) for d in range(3000)]
+    rows += [("cold", "XC", D0 + timedelta(days=d), float(2 * d)) for d in range(3)]
+    df = spark.createDataFrame(rows, "location string, iso_code string, date date, v double") \
+        .repartition(8)
+    out = by_location(pace_to_target(df, ["location"], "date", "v", carry=["iso_code"]))
+    # brute force: the newest seven distinct days hold 2..8, one per day
+    assert out["hot"]["weekly_rate"] == pytest.approx(7)
+    assert out["hot"]["weeks_to_target"] == pytest.approx(92 / 7)
+    assert out["hot"]["iso_code"] == "XH"
+    assert out["cold"]["weekly_rate"] == pytest.approx(14)
+    top = latest_n(df, ["location"], "date", "v", n=7)
+    assert sorted(r["v"] for r in top.where("location = 'hot'").collect()) == [2, 3, 4, 5, 6, 7, 8]
+    plan = pace_to_target(df, ["location"], "date", "v")._jdf.queryExecution() \
+        .executedPlan().toString()
+    # the copies are combined map-side: a partial aggregate lies below every exchange
+    assert plan.rindex("partial_max(v") > plan.rindex("Exchange hashpartitioning")
