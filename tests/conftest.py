@@ -4,13 +4,12 @@ from __future__ import annotations
 
 import math
 import os
-import tempfile
 from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 
-from pacecurve.session import local_session
+from pacecurve.session import local_session, shared_root
 
 TABLES = ["vax_progress", "vax_locations", "country_codes", "label_translations",
           "confirmed_wide", "deaths_wide"]
@@ -26,7 +25,7 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(cores=4, shuffle_partitions=4)
-    session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="pacecurve-test-"))
+    shared_root(session)
     yield session
     session.stop()
 
