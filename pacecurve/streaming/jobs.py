@@ -92,24 +92,34 @@ PACE_OUT = T.StructType([
 
 def _pace_state_fn(last_n: int, target: float, period: int):
     """Per entity: merge new observations into the newest ``last_n`` kept in state
-    and emit the forecast from them.  State stays at ``last_n`` entries."""
+    and emit the forecast from them.
+
+    Each Arrow chunk of the entity's rows is merged with what is kept and cut
+    back to the newest ``last_n`` days at once, so memory stays at one chunk
+    plus ``last_n`` rows however many rows one entity brings in a batch.  A
+    later arrival of an entity-day replaces the kept one.
+    """
     def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        kept = {}
+        kept = pd.DataFrame({"date": pd.Series([], dtype=object),
+                             "value": pd.Series([], dtype="float64"),
+                             "iso_code": pd.Series([], dtype=object)})
         if state.exists:
             dates, values, codes = state.get
-            kept = {d: (v, c) for d, v, c in zip(dates, values, codes)}
+            kept = pd.DataFrame({"date": list(dates), "value": pd.Series(values, dtype="float64"),
+                                 "iso_code": list(codes)})
         for pdf in batches:
-            for d, v, c in zip(pdf["date"], pdf["value"], pdf["iso_code"]):
-                kept[d] = (float(v), c)
-        newest = sorted(kept, reverse=True)[:last_n]
-        state.update((newest, [kept[d][0] for d in newest], [kept[d][1] for d in newest]))
-        n = len(newest)
-        v_new, v_old = kept[newest[0]][0], kept[newest[-1]][0]
+            both = pd.concat([kept, pdf[["date", "value", "iso_code"]]], ignore_index=True)
+            kept = (both.drop_duplicates("date", keep="last")
+                    .sort_values("date", ascending=False).head(last_n))
+        state.update((kept["date"].tolist(), kept["value"].astype(float).tolist(),
+                      kept["iso_code"].tolist()))
+        n = len(kept)
+        v_new, v_old = float(kept["value"].iloc[0]), float(kept["value"].iloc[-1])
         step = (v_new - v_old) / (n - 1) if n > 1 else None
         weekly = step * period if step is not None else None
         weeks = ((target - v_new) / step) / period if step else None
-        yield pd.DataFrame({"location": [key[0]], "iso_code": [kept[newest[0]][1]],
-                            "date": [newest[0]], "first_pct": [v_new],
+        yield pd.DataFrame({"location": [key[0]], "iso_code": [kept["iso_code"].iloc[0]],
+                            "date": [kept["date"].iloc[0]], "first_pct": [v_new],
                             "weekly_rate": pd.array([weekly], dtype="Float64"),
                             "weeks_to_target": pd.array([weeks], dtype="Float64")})
     return update
