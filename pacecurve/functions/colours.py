@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 # Ramp of the report's heat cells, low score first: green, pink, blue.
 HEAT_STOPS = ("#D5E9C1", "#FCD8DD", "#CCE1F4")
+# Ramp of the Spanish page's heat cells, low score first: teal, off-white, orange.
+HEAT_STOPS_ES = ("#3ADCC6", "#f8fcf8", "#ef8a62")
 HEAT_BIAS = 1.3
 
 

@@ -69,6 +69,7 @@ JOBS = {
     "report_round_trip": report.report_round_trip,
     "minmax_scores": report.minmax_scores,
     "heat_table": report.heat_table,
+    "heat_table_es": report.heat_table_es,
     "progress_feed_load": report.progress_feed_load,
     "full_dose_report": report.full_dose_report,
 }

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pacecurve.functions.colours import HEAT_STOPS, HEAT_STOPS_ES
 from pacecurve.functions.dates import day_month_text
 from pacecurve.functions.numbers import round_half_even
 from pacecurve.functions.text import replace_all
@@ -114,18 +115,26 @@ def minmax_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "label", "weeks_to_target", "weekly_rate", "time_score", "pace_score")
 
 
-def heat_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def heat_table(spark: SparkSession, data_dir: str, stops=HEAT_STOPS) -> DataFrame:
     """Report rows with heat colours and display text for weeks and pace.
 
-    Low weeks-to-target is green; for pace the ramp runs the other way.
+    Scores run along ``stops`` (low weeks-to-target takes the first colour);
+    for pace the ramp runs the other way.
     """
     scored = scored_report(stored_report(spark, data_dir))
-    cells = heat_cells(scored, {"time_score": ("time_colour", False), "pace_score": ("pace_colour", True)})
+    cells = heat_cells(scored, {"time_score": ("time_colour", False), "pace_score": ("pace_colour", True)},
+                       stops=stops)
     return cells.select("label", "time_colour", "pace_colour",
                         number_text(F.col("weeks_to_target"), 0).alias("time_text"),
                         number_text(F.col("weekly_rate"), 2).alias("pace_text"))
 
 
+def heat_table_es(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The heat table of the Spanish page: the same rows and text, coloured on
+    its teal, off-white and orange ramp."""
+    return heat_table(spark, data_dir, stops=HEAT_STOPS_ES)
+
+
 def load_progress_feed(progress: DataFrame, locations: DataFrame, out: str, quarantine: str,
                        rules: ReportRules = DEFAULT_RULES) -> DataFrame:
     """Validate, deduplicate and enrich the progress feed, and store it.

@@ -7,7 +7,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from pacecurve.functions.colours import heat_colour
+from pacecurve.functions.colours import HEAT_STOPS_ES, heat_colour
 from pacecurve.functions.dates import day_month_text, header_date
 from pacecurve.operators.labels import translate
 from pacecurve.operators.matching import enrich, match_keys, rewrite_keys
@@ -82,6 +82,14 @@ def test_heat_colours(spark):
     assert rev[0] == "#CCE1F4" and rev[4] == "#D5E9C1"
 
 
+def test_heat_colours_on_the_spanish_ramp(spark):
+    df = spark.createDataFrame([(0.0,), (0.25,), (0.5,), (0.75,), (1.0,), (None,)], "s double")
+    got = [r[0] for r in df.select(heat_colour(F.col("s"), HEAT_STOPS_ES)).collect()]
+    assert got == ["#3ADCC6", "#AEEFE4", "#F6E9E0", "#F2B9A1", "#EF8A62", None]
+    rev = [r[0] for r in df.select(heat_colour(F.col("s"), HEAT_STOPS_ES, reverse=True)).collect()]
+    assert rev == ["#EF8A62", "#F4D0BE", "#D9F6F0", "#89E9DB", "#3ADCC6", None]
+
+
 def test_number_text(spark):
     df = spark.createDataFrame([(2.675,), (0.125,), (None,)], "x double")
     got = [r[0] for r in df.select(number_text(F.col("x"), 2)).collect()]
