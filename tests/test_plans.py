@@ -31,10 +31,17 @@ def test_curves_shuffle_once_after_the_rollup(spark, sf_dir):
     assert len(re.findall(r"Generate inline", plan)) == 2
 
 
-def test_pace_limits_each_entity_before_the_shuffle(spark, sf_dir):
+def test_pace_collapses_copies_then_limits_each_entity_before_the_shuffle(spark, sf_dir):
     plan = plan_of(JOBS["pace_first"](spark, sf_dir))
     assert plan.count("WindowGroupLimit") == 2
-    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1
+    exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
+    assert len(exchanges) == 2
+    # entity-day copies are combined map-side, below the entity-day shuffle
+    assert any("date" in e for e in exchanges)
+    assert plan.rindex("partial_max(") > plan.rindex("Exchange hashpartitioning")
+    # the shuffle by entity carries at most seven rows per entity from each task
+    entity_exchange = plan.index("Exchange hashpartitioning(location")
+    assert plan.index("WindowGroupLimit", entity_exchange) > entity_exchange
 
 
 def test_scan_reads_only_needed_columns(spark, sf_dir):
