@@ -8,7 +8,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution (runtime re-planning,
-# partition coalescing, skew-join splitting), UTC wall clock, no web UI.
+# partition coalescing, skew-join splitting), UTC wall clock, no web UI, and
+# the RocksDB state store, which keeps streaming state (the ingest stream's
+# de-duplication keys grow with the entity-days seen) on executor disk rather
+# than in the JVM heap, checkpointing only the changes of each micro-batch.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -17,6 +20,9 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
