@@ -40,8 +40,9 @@ def test_pace_collapses_copies_then_limits_each_entity_before_the_shuffle(spark,
     assert any("date" in e for e in exchanges)
     assert plan.rindex("partial_max(") > plan.rindex("Exchange hashpartitioning")
     # the shuffle by entity carries at most seven rows per entity from each task
-    entity_exchange = plan.index("Exchange hashpartitioning(location")
-    assert plan.index("WindowGroupLimit", entity_exchange) > entity_exchange
+    entity_exchange = re.search(r"Exchange hashpartitioning\(location#\d+, \d+\)", plan).end()
+    entity_day_exchange = re.search(r"Exchange hashpartitioning\(location#\d+, [^)]*date", plan).start()
+    assert entity_exchange < plan.index("WindowGroupLimit", entity_exchange) < entity_day_exchange
 
 
 def test_scan_reads_only_needed_columns(spark, sf_dir):
