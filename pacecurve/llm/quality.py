@@ -98,16 +98,21 @@ def with_statistics(docs: DataFrame, text_column: str, kept: list[str]) -> DataF
     return docs.select(*kept, F.col(text_column).alias("_text")).mapInArrow(measure, schema)
 
 
-def fit_quality(labelled: DataFrame, text_column: str = "text", label_column: str = "quality",
-                towards_pooled: float = 0.2, towards_sphere: float = 0.02) -> QualityModel:
-    """Fit the discriminant on all rows with label 0 or 1; other labels are ignored.
+def fit_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                label_column: str = "quality", towards_pooled: float = 0.2,
+                towards_sphere: float = 0.02) -> QualityModel:
+    """Fit the discriminant on all texts that ``labels`` marks 0 or 1; other labels are ignored.
+
+    Only the texts' statistics are joined to the labels, never the texts.
+    A text with several labels counts once for each.
 
     ``towards_pooled`` and ``towards_sphere`` are the shares of the pooled
     covariance and of a sphere in each class covariance.  If a class has no
     rows, the model scores every text 0.5.
     """
     d = len(FEATURES)
-    rows = with_statistics(labelled.where(F.col(label_column).isin(0, 1)), text_column, [label_column])
+    marked = labels.select(id_column, label_column).where(F.col(label_column).isin(0, 1))
+    rows = with_statistics(docs, text_column, [id_column]).join(marked, id_column)
     x = [F.col("_x")[i] for i in range(d)]
     sums = rows.groupBy(F.col(label_column).cast("int").alias("label")).agg(
         F.count("*").alias("n"), F.array(*map(F.sum, x)).alias("first"),
@@ -154,16 +159,10 @@ def is_held_out(id_column: str, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(F.col(id_column).cast("string")) % folds == fold, F.lit(False))
 
 
-def training_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts with their quality label, without the held-out third."""
-    return (docs.select("doc_id", "text").where(~is_held_out("doc_id", 3, 1))
-            .join(labels.select("doc_id", "quality").where("quality IS NOT NULL"), "doc_id").select("text", "quality"))
-
-
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every stored document, learnt from the labels outside the held-out third."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    model = fit_quality(training_rows(docs, read_table(spark, data_dir, "labels")))
+    model = fit_quality(docs.where(~is_held_out("doc_id", 3, 1)), read_table(spark, data_dir, "labels"))
     return score_quality(docs, model, kept=["doc_id"]).select(
         "doc_id", is_held_out("doc_id", 3, 1).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))
