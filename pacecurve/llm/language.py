@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacecurve.llm.quality import is_held_out
-from pacecurve.llm.words import slices
+from pacecurve.llm.words import slices, spare_name
 from pacecurve.sources.tables import read_table
 
 ORDER = 3
@@ -191,8 +191,8 @@ def predict_language(docs: DataFrame, models: LanguageModels, text_column: str =
                        "lang_pred string, score double, entropy double, accepted boolean"])
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "_text"):
-            entropy, size = models.entropies(batch.column("_text"))
+        for batch in slices(batches, len(kept)):
+            entropy, size = models.entropies(batch.column(len(kept)))
             none = (size == 0) | (not models.names)
             best = entropy.argmin(1) if models.names else np.zeros(len(size), int)
             lowest = entropy.min(1, initial=np.inf)
@@ -200,11 +200,11 @@ def predict_language(docs: DataFrame, models: LanguageModels, text_column: str =
             name = [UNKNOWN if out else models.names[b] for b, out in zip(best, none)]
             accepted = lowest <= models.limits[best] if models.names else none
             yield pa.RecordBatch.from_arrays([
-                *(batch.column(c) for c in kept), pa.array(name, pa.string()),
+                *batch.columns[:-1], pa.array(name, pa.string()),
                 pa.array(np.where(none, 0.0, 1 / np.maximum(share, 1))), pa.array(lowest, mask=none),
                 pa.array(accepted, mask=none)], names=[*kept, *added])
 
-    return docs.select(*kept, F.col(text_column).alias("_text")).mapInArrow(predict, types)
+    return docs.select(*kept, F.col(text_column).alias(spare_name(kept, "_text"))).mapInArrow(predict, types)
 
 
 def fit_languages(docs: DataFrame, text_column: str = "text", language_column: str = "lang",

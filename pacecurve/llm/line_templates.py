@@ -14,7 +14,6 @@ number of lines in a leaf.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacecurve.llm.hash_filter import hash_filter, may_hold
-from pacecurve.llm.words import mix, slices, text_buffer, words_of
+from pacecurve.llm.words import mix, slices, spare_name, text_buffer, words_of
 from pacecurve.session import fresh_dir
 from pacecurve.sources.tables import read_table
 
@@ -102,14 +101,14 @@ def drop_recurring_lines(docs: DataFrame, id_column: str = "doc_id", text_column
                                               pa.array(hashes[line, region].view(np.int64))], names=["id", "line", "hash"])
 
     dropped = (rows.mapInArrow(likely_templates, f"id {id_type}, line int, hash long").join(recurring, "hash")
-               .where(F.col("id") != F.col("keeper")).groupBy("id").agg(F.collect_set("line").alias("_lines")))
-    mark = f"_id_{uuid.uuid4().hex[:8]}"
+               .where(F.col("id") != F.col("keeper")).groupBy("id").agg(F.collect_set("line").alias("line")))
+    key, numbers = spare_name(docs.columns, "_id"), spare_name(docs.columns, "_lines")
     lines = F.split(F.col(text_column), "\n", -1)
-    left = F.filter(lines, lambda _, i: ~F.array_contains("_lines", i))
-    return (docs.join(dropped.withColumnRenamed("id", mark), F.col(id_column) == F.col(mark), "left")
-            .withColumn(text_column, F.when(F.col("_lines").isNull(), F.col(text_column)).otherwise(F.array_join(left, "\n")))
-            .withColumn(dropped_column, F.coalesce(F.size("_lines"), F.lit(0)))
-            .drop(mark, "_lines"))
+    left = F.filter(lines, lambda _, i: ~F.array_contains(numbers, i))
+    return (docs.join(dropped.toDF(key, numbers), F.col(id_column) == F.col(key), "left")
+            .withColumn(text_column, F.when(F.col(numbers).isNull(), F.col(text_column)).otherwise(F.array_join(left, "\n")))
+            .withColumn(dropped_column, F.coalesce(F.size(numbers), F.lit(0)))
+            .drop(key, numbers))
 
 
 def documents_without_recurring_lines(spark: SparkSession, data_dir: str) -> DataFrame:

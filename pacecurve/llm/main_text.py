@@ -180,8 +180,8 @@ def extract_main_text(pages: DataFrame, html_column: str = "html", output_column
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = pa.array([main_text(h.as_py(), threshold) for h in batch.column(html_column)], pa.string())
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), texts], names=[*kept, output_column])
+            texts = pa.array([main_text(h.as_py(), threshold) for h in batch.column(len(kept))], pa.string())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], texts], names=[*kept, output_column])
 
     return pages.select(*kept, html_column).mapInArrow(extract, schema)
 

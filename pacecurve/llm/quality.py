@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pacecurve.llm.words import slices, text_buffer, words_of
+from pacecurve.llm.words import slices, spare_name, text_buffer, words_of
 from pacecurve.sources.tables import read_table
 
 FEATURES = ["letters", "word_length", "capitals", "digits", "symbols", "shouts", "stops", "distinct", "doubled", "lines"]
@@ -90,12 +90,12 @@ def with_statistics(docs: DataFrame, text_column: str, kept: list[str]) -> DataF
     schema = T.StructType([docs.schema[c] for c in kept] + [T.StructField("_x", T.ArrayType(T.DoubleType()))])
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "_text"):
-            x = text_statistics(batch.column("_text"))
+        for batch in slices(batches, len(kept)):
+            x = text_statistics(batch.column(len(kept)))
             lists = pa.ListArray.from_arrays(np.arange(len(x) + 1, dtype=np.int32) * x.shape[1], x.ravel())
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), lists], names=[*kept, "_x"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], lists], names=[*kept, "_x"])
 
-    return docs.select(*kept, F.col(text_column).alias("_text")).mapInArrow(measure, schema)
+    return docs.select(*kept, F.col(text_column).alias(spare_name(kept, "_text"))).mapInArrow(measure, schema)
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -147,11 +147,11 @@ def score_quality(docs: DataFrame, model: QualityModel, text_column: str = "text
     schema = T.StructType([docs.schema[c] for c in kept] + [T.StructField(score_column, T.DoubleType())])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "_text"):
-            scores = pa.array(model.score(text_statistics(batch.column("_text"))))
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), scores], names=[*kept, score_column])
+        for batch in slices(batches, len(kept)):
+            scores = pa.array(model.score(text_statistics(batch.column(len(kept)))))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], scores], names=[*kept, score_column])
 
-    return docs.select(*kept, F.col(text_column).alias("_text")).mapInArrow(score, schema)
+    return docs.select(*kept, F.col(text_column).alias(spare_name(kept, "_text"))).mapInArrow(score, schema)
 
 
 def is_held_out(id_column: str, folds: int, fold: int) -> Column:

@@ -43,6 +43,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def spare_name(taken: Iterable[str], name: str) -> str:
+    """``name``, with underscores added until no taken column has it in any letter case."""
+    low = {t.lower() for t in taken}
+    while name.lower() in low:
+        name += "_"
+    return name
+
+
 def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of a string column and each row's offsets; a null has no bytes."""
     if column.null_count:
@@ -58,9 +66,12 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[at[0]:at[-1]], at - at[0]
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str = "text",
+def slices(batches: Iterable[pa.RecordBatch], column: str | int = "text",
            max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about ``max_bytes`` of text, or one longer row."""
+    """Cut batches so that each holds about ``max_bytes`` of text, or one longer row.
+
+    ``column`` is the text's name, or its place where names may repeat.
+    """
     for batch in batches:
         _, at = text_buffer(batch.column(column))
         start = 0
