@@ -17,6 +17,7 @@ one per pair.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from math import ceil, log
 
 import numpy as np
@@ -33,8 +34,8 @@ from pacecurve.sources.tables import read_table
 SAMPLES = 64  # minhashes per set
 STEP = 5  # levels between two looks at the bucket sizes
 LEVELS = 20
-SMALL_BUCKET = 256
 BLOCK = 512  # sets on each side of one comparison
+SMALL_BUCKET = 8 * BLOCK  # brute force takes up to so many
 _K = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -118,38 +119,48 @@ def compare_sets(names: np.ndarray, block: np.ndarray, elements: np.ndarray, siz
 
 
 def _candidate_links(spark: SparkSession, sets: DataFrame, threshold: float, recall: float) -> DataFrame:
-    """Links from each set to the smallest one of its buckets, over all runs."""
-    runs = runs_needed(threshold, recall)
+    """Links from each set to the smallest one of its buckets, over all runs.
 
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            samples = batch.column("samples").flatten().to_numpy().view(np.uint64).reshape(-1, SAMPLES)
-            if "path" in batch.schema.names:
-                paths, which = batch.column("path").to_numpy().view(np.uint64), np.arange(len(samples))
-            else:
-                paths = mix(np.repeat(np.arange(1, runs + 1, dtype=np.uint64), len(samples)) * _K)
-                which = np.tile(np.arange(len(samples)), runs)
-            paths, which = follow(paths, which, samples, STEP, threshold)
-            yield pa.RecordBatch.from_arrays([pa.array(paths.view(np.int64)), batch.column("set").take(pa.array(which))],
-                                             names=["path", "set"])
+    Only the buckets' sums are shuffled.  The links come from walking the
+    paths again, past a bitmap of the buckets that hold more than one set.
+    """
+    runs = runs_needed(threshold, recall)
 
+    def ends(large: list, wanted=None):
+        def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                names = batch.column("set").to_numpy()
+                samples = batch.column("samples").flatten().to_numpy().view(np.uint64).reshape(-1, SAMPLES)
+                _, one = np.unique(names, return_index=True)  # copies walk alike
+                paths = mix(np.repeat(np.arange(1, runs + 1, dtype=np.uint64), len(one)) * _K)
+                paths, which = follow(paths, np.tile(one, runs), samples, STEP, threshold)
+                for bitmap in large:
+                    on = may_hold(bitmap.value, paths)
+                    paths, which = follow(paths[on], which[on], samples, STEP, threshold)
+                if wanted is not None:
+                    on = may_hold(wanted.value, paths)
+                    paths, which = paths[on], which[on]
+                yield pa.RecordBatch.from_arrays([pa.array(paths.view(np.int64)), pa.array(names[which])], names=["path", "set"])
+
+        return sets.mapInArrow(walk, "path long, set long")
+
+    send = spark.sparkContext.broadcast
+    large: list = []
     links = []
-    rows = sets
     for level in range(STEP, LEVELS + 1, STEP):
-        stored = fresh_dir(spark, "paths")
-        rows.mapInArrow(walk, "path long, set long").distinct().write.parquet(stored)
-        paths = spark.read.parquet(stored)
-        buckets = (paths.groupBy("path").agg(F.count("*").alias("n"), F.min("set").alias("head")).where("n > 1"))
-        done = buckets if level == LEVELS else buckets.where(F.col("n") <= SMALL_BUCKET)
-        links.append(paths.join(done, "path").where("set <> head").select(F.col("set").alias("u"), F.col("head").alias("v")))
-        large = buckets.where(F.col("n") > SMALL_BUCKET).select("path")
-        if level == LEVELS or large.isEmpty():
+        stored = fresh_dir(spark, "buckets")
+        (ends(large).groupBy("path").agg(F.min("set").alias("head"), F.max("set").alias("last"), F.count("*").alias("n"))
+         .where("head <> last").select("path", "head", "n").write.parquet(stored))
+        buckets = spark.read.parquet(stored)
+        more = buckets.where(F.col("n") > SMALL_BUCKET)
+        last = level == LEVELS or more.isEmpty()
+        done = buckets if last else buckets.where(F.col("n") <= SMALL_BUCKET)
+        members = ends(large, send(hash_filter(done.withColumnRenamed("path", "hash"))))
+        links.append(members.join(done, "path").where("set <> head").select(F.col("set").alias("u"), F.col("head").alias("v")))
+        if last:
             break
-        rows = paths.join(large, "path").join(sets, "set")
-    out = links[0]
-    for more in links[1:]:
-        out = out.unionAll(more)
-    return out
+        large = [*large, send(hash_filter(more.withColumnRenamed("path", "hash")))]
+    return reduce(DataFrame.unionAll, links)
 
 
 def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", size: int = 5,
@@ -185,7 +196,7 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     rows.mapInArrow(sample, f"id {id_type}, set long, samples array<long>").write.parquet(stored)
     of = spark.read.parquet(stored)
     copies = of.where("set IS NOT NULL").groupBy("set").agg(F.min("id").alias("first"), F.count("*").alias("n_copies"))
-    sampled = of.where("set IS NOT NULL").join(copies.select("set", F.col("first").alias("id")), ["set", "id"]).select("set", "samples")
+    sampled = of.where("set IS NOT NULL").select("set", "samples")
     groups = components(_candidate_links(spark, sampled, threshold, recall))
     groups = groups.unionAll(groups.select(F.col("root").alias("node"), "root").distinct())
     members = groups.join(copies, F.col("node") == F.col("set")).select("set", "root", F.col("first").alias("id"))
