@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pacecurve.functions.once import compute_once
 from pacecurve.plans import inputs as I
 from pacecurve.plans.progress import MEASURES
 from pacecurve.sources import tables as T
-from pacecurve.sources.wide import cells_sql, dates_sql, day_columns, is_narrow, spread
+from pacecurve.sources.wide import cells_sql, dates_sql, day_columns
 
 
 def progress_repeated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,38 +80,54 @@ def _feed_arrays(spark, data_dir):
         days, _ = day_columns(spark, wide)
         cells = F.expr(cells_sql(days))
         dates = F.expr(dates_sql(days))
-        rows = spread(wide) if is_narrow(wide) else wide
-        parts.append(rows.select(F.lit(series).alias("series"), F.col("country_region").alias("country"),
+        parts.append(wide.select(F.lit(series).alias("series"), F.col("country_region").alias("country"),
                                  F.col("province_state").alias("province"), cells.alias("cells"),
                                  dates.alias("dates")))
     return parts[0].unionByName(parts[1])
 
 
+def _one_pass(rows: DataFrame, start: Column, step) -> DataFrame:
+    """Fold each row's cells with ``step`` once; the fields of the state become columns."""
+    return compute_once(rows, ["series", "country", "province", "dates"],
+                        _state=F.aggregate("cells", start, step)).select("*", "_state.*")
+
+
+def _long(value: int | None) -> Column:
+    return F.lit(value).cast("bigint")
+
+
 def count_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per province and series: how often a running total falls, and the largest fall.
 
-    Row-local array expressions over each province's day cells: no shuffle,
-    no per-row Python.
+    One pass over each province's day cells that carries the previous value,
+    the number of falls and the largest: no shuffle, no per-row Python.
     """
-    rows = _feed_arrays(spark, data_dir)
-    seen = F.filter("cells", lambda x: x.isNotNull())
-    n = F.size(seen)
-    drops = F.filter(F.zip_with(F.slice(seen, 1, F.greatest(n - 1, F.lit(1))),
-                                F.slice(seen, 2, F.greatest(n - 1, F.lit(1))),
-                                lambda a, b: a - b),
-                     lambda d: d > 0)
-    out = rows.select("series", "country", "province",
-                      F.when(n > 1, F.size(drops)).otherwise(F.lit(0)).cast("bigint").alias("falls"),
-                      F.when(n > 1, F.array_max(drops)).alias("largest_fall"))
-    return out.where(F.col("falls") > 0)
+    start = F.struct(_long(None).alias("previous"), _long(0).alias("falls"), _long(None).alias("largest_fall"))
+
+    def step(state: Column, cell: Column) -> Column:
+        fall = state["previous"] - cell
+        fell = F.coalesce(fall > 0, F.lit(False))
+        return F.struct(F.coalesce(cell, state["previous"]).alias("previous"),
+                        (state["falls"] + fell.cast("bigint")).alias("falls"),
+                        F.greatest(state["largest_fall"], F.when(fell, fall)).alias("largest_fall"))
+
+    out = _one_pass(_feed_arrays(spark, data_dir), start, step)
+    return out.where(F.col("falls") > 0).select("series", "country", "province", "falls", "largest_fall")
 
 
 def count_inner_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per province and series: zero or missing day cells after the onset."""
-    rows = _feed_arrays(spark, data_dir)
-    onset = F.array_position(F.transform("cells", lambda x: F.coalesce(x > 0, F.lit(False))), True)
-    gaps = F.size(F.filter("cells", lambda x, i: (i >= onset) & (x.isNull() | (x == 0))))
-    out = rows.select("series", "country", "province", onset.alias("_at"),
-                      F.when(onset > 0, F.element_at("dates", onset.cast("int"))).alias("onset"),
-                      gaps.cast("bigint").alias("gaps"))
-    return out.where(F.col("_at") > 0).drop("_at")
+    """Per province and series: zero or missing day cells after the onset.
+
+    One pass over the day cells that counts places, the onset's place and the
+    gaps after it.
+    """
+    start = F.struct(_long(0).alias("place"), _long(0).alias("at"), _long(0).alias("gaps"))
+
+    def step(state: Column, cell: Column) -> Column:
+        place, filled = state["place"] + 1, F.coalesce(cell > 0, F.lit(False))
+        gap = (state["at"] > 0) & (cell.isNull() | (cell == 0))
+        return F.struct(place.alias("place"), F.when((state["at"] == 0) & filled, place).otherwise(state["at"]).alias("at"),
+                        (state["gaps"] + gap.cast("bigint")).alias("gaps"))
+
+    out = _one_pass(_feed_arrays(spark, data_dir), start, step).where(F.col("at") > 0)
+    return out.select("series", "country", "province", F.element_at("dates", F.col("at").cast("int")).alias("onset"), "gaps")

@@ -10,8 +10,7 @@ from pacecurve.plans import inputs as I
 from pacecurve.plans.rules import DEFAULT_RULES
 from pacecurve.session import fresh_dir
 from pacecurve.sources import tables as T
-from pacecurve.sources.wide import (day_columns, header_table, is_narrow, latest_cell_sql, long_counts,
-                                    spread, unpivot_days)
+from pacecurve.sources.wide import day_columns, header_table, latest_cell_sql, long_counts, unpivot_days
 
 
 def wide_header_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +31,8 @@ def load_count_feeds(spark: SparkSession, feeds: dict, out: str) -> tuple[DataFr
     """
     rejected = sorted({h for wide in feeds.values() for h in day_columns(spark, wide)[1]})
     long_df = long_counts(spark, feeds)
-    long_df.write.mode("overwrite").partitionBy("series").parquet(out)
+    # replace the whole table, also the partitions of feeds that this load lacks
+    long_df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("series").parquet(out)
     spark.createDataFrame([(h,) for h in rejected], "header string").write.mode("overwrite") \
         .parquet(f"{out}/_rejected_headers")
     stored = spark.read.parquet(out).select("series", "province", "country", "date", "cumulative")
@@ -98,11 +98,14 @@ def latest_cumulative_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_entities_by_cases(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` entities with the largest latest confirmed total (World aside).
 
+    Only the confirmed feed is read.
+
     The limit is the report itself; Spark computes it as a distributed top-k
     (each partition keeps its best ``k``) and ranks only those rows.
     """
-    latest = latest_cumulative_counts(spark, data_dir)
-    cases = latest.where((F.col("series") == "cases") & (F.col("entity") != DEFAULT_RULES.total_label))
+    onset = I.aligned_counts(spark, data_dir, I.progress(spark, data_dir), series=["cases"])
+    cases = (onset.where(F.col("entity") != DEFAULT_RULES.total_label).groupBy("entity")
+             .agg(F.max_by("cumulative", "date").alias("cumulative")))
     top = cases.orderBy(F.col("cumulative").desc(), F.col("entity")).limit(k)
     rank = F.row_number().over(Window.orderBy(F.col("cumulative").desc(), F.col("entity")))
     return top.select("entity", "cumulative", rank.cast("int").alias("rank"))
@@ -177,7 +180,7 @@ def country_day_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     for series, wide in I.wide_feeds(spark, data_dir).items():
         days, _ = day_columns(spark, wide)
         parts.append(unpivot_days(wide, {"country": F.col("country_region"),
-                                         "series": F.lit(series)}, days, narrow=is_narrow(wide)))
+                                         "series": F.lit(series)}, days))
     cells = parts[0].unionByName(parts[1]).where(F.col("cumulative").isNotNull())
     return cells.groupBy("country", "series", "date").agg(F.sum("cumulative").alias("total"))
 
@@ -218,8 +221,8 @@ def province_case_share(spark: SparkSession, data_dir: str) -> DataFrame:
     wide = T.read_table(spark, data_dir, T.CONFIRMED)
     days, _ = day_columns(spark, wide)
     last = F.expr(latest_cell_sql(days))
-    rows = (spread(wide) if is_narrow(wide) else wide).select(F.col("country_region").alias("country"),
-                       F.col("province_state").alias("province"), last.alias("last"))
+    rows = wide.select(F.col("country_region").alias("country"), F.col("province_state").alias("province"),
+                       last.alias("last"))
     totals = rows.groupBy(F.col("country").alias("_c")).agg(F.sum("last").alias("_total"))
     joined = rows.join(totals, rows["country"] == totals["_c"], "left")
     return joined.select("country", "province", "last",

@@ -11,6 +11,7 @@ CODES = "country_codes"
 DICTIONARY = "label_translations"
 CONFIRMED = "confirmed_wide"
 DEATHS = "deaths_wide"
+PUBLISHED = "published_files"
 
 # Series tag of each wide count feed.
 WIDE_FEEDS = {"cases": CONFIRMED, "deaths": DEATHS}

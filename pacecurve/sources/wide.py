@@ -88,34 +88,14 @@ def day_pairs(days: list, value: str = "cumulative") -> Column:
     return F.expr(f"inline(arrays_zip({dates_sql(days)}, {cells_sql(days)})) AS (date, {quoted(value)})")
 
 
-def is_narrow(table: DataFrame) -> bool:
-    """True when a table scan yields fewer partitions than the cluster has cores.
-
-    Only for a plain table read: it asks the scan for its splits without
-    running anything.
-    """
-    spark = table.sparkSession
-    return table.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Round-robin the rows over all cores before the unpivot multiplies them.
-
-    Used only when the scan is narrow (a feed stored as a few large row
-    groups); a feed spread over many files is already split by the scan.
-    """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
-
-
 def unpivot_days(wide: DataFrame, ids: Mapping[str, Column], days: list,
-                 value: str = "cumulative", narrow: bool = False) -> DataFrame:
+                 value: str = "cumulative") -> DataFrame:
     """(ids..., date, value) rows, one per input row and day column; NULL cells kept.
 
-    ``narrow`` spreads the rows over all cores first (see :func:`is_narrow`).
+    The rows are split as the scan splits them: store a feed in as many row
+    groups as should be read at once.
     """
-    cols = [c.alias(name) for name, c in ids.items()]
-    rows = spread(wide) if narrow else wide
-    return rows.select(*cols, day_pairs(days, value))
+    return wide.select(*[c.alias(name) for name, c in ids.items()], day_pairs(days, value))
 
 
 def long_counts(spark: SparkSession, feeds: Mapping[str, DataFrame],
@@ -134,7 +114,7 @@ def long_counts(spark: SparkSession, feeds: Mapping[str, DataFrame],
         cols = dict(ids) if ids else {"province": F.col("province_state"),
                                       "country": F.col("country_region")}
         cols = {"series": F.lit(series), **cols}
-        parts.append(unpivot_days(wide, cols, days, value, narrow=is_narrow(wide)))
+        parts.append(unpivot_days(wide, cols, days, value))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
