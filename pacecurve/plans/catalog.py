@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pacecurve.plans import checks, counts, labels, matching, progress, report
+from pacecurve.plans import checks, counts, labels, matching, progress, published, report
 
 JOBS = {
     # progress feed
@@ -72,4 +72,12 @@ JOBS = {
     "heat_table_es": report.heat_table_es,
     "progress_feed_load": report.progress_feed_load,
     "full_dose_report": report.full_dose_report,
+    "report_sort_positions": report.report_sort_positions,
+    "forecast_accuracy": progress.forecast_accuracy,
+    "death_ratio_by_coverage": counts.death_ratio_by_coverage,
+    # published CSV files
+    "csv_feed_scan": published.csv_feed_scan,
+    "published_unreadable_cells": published.published_unreadable_cells,
+    "published_feeds_report": published.published_feeds_report,
+    "publication_changes": published.publication_changes,
 }

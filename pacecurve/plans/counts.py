@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pacecurve.functions.text import replace_all
 from pacecurve.operators import series as S
 from pacecurve.plans import inputs as I
 from pacecurve.plans.rules import DEFAULT_RULES
@@ -228,3 +229,24 @@ def province_case_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select("country", "province", "last",
                          F.try_divide(F.col("last").cast("double"),
                                       F.col("_total").cast("double")).alias("share"))
+
+
+def death_ratio_by_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deaths per case at each level of first-dose coverage, over all countries and days.
+
+    A country's coverage on a day is its newest share up to that day; counts
+    and shares meet as one row per country and day, and a window carries the
+    newest share forward.
+    """
+    shares = (I.progress(spark, data_dir).where(F.col(I.FIRST).isNotNull())
+              .groupBy(F.col("location").alias("country"), "date").agg(F.max(I.FIRST).alias("share")))
+    new = country_daily_new_cases(spark, data_dir).withColumn("country", replace_all(F.col("country"), DEFAULT_RULES.feed_rewrites))
+    counts = new.groupBy("country", "date").agg(*[
+        F.coalesce(F.sum(F.when(F.col("series") == s, F.col("new"))), F.lit(0)).alias(s) for s in ("cases", "deaths")])
+    counts = counts.join(shares.select("country").distinct(), "country", "left_semi")
+    days = counts.join(shares, ["country", "date"], "full")
+    newest = F.last("share", ignorenulls=True).over(Window.partitionBy("country").orderBy("date"))
+    band = F.coalesce((F.floor(newest / 10) * 10).cast("int"), F.lit(-1))
+    return (days.withColumn("band", band).where("cases IS NOT NULL").groupBy("band")
+            .agg(F.count("*").alias("country_days"), F.sum("cases").alias("new_cases"), F.sum("deaths").alias("new_deaths"))
+            .withColumn("deaths_per_case", F.when(F.col("new_cases") > 0, F.col("new_deaths") / F.col("new_cases"))))

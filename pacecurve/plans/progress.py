@@ -11,6 +11,7 @@ from pacecurve.operators.matching import enrich
 from pacecurve.operators.ranking import competition_rank
 from pacecurve.plans import inputs as I
 from pacecurve.plans.rules import DEFAULT_RULES
+from pacecurve.session import fresh_dir
 
 
 def first_dose_pace(progress_df: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
@@ -58,8 +59,21 @@ def pace_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coverage_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entities ranked by latest first-dose share; ties share a rank."""
-    pace = pace_first(spark, data_dir).select("location", "first_pct")
-    return competition_rank(pace, "first_pct").orderBy("rank", "location")
+    stored = fresh_dir(spark, "latest-coverage")  # ranking reads the few rows three times, the feed once
+    pace_first(spark, data_dir).select("location", "first_pct").write.parquet(stored)
+    return competition_rank(spark.read.parquet(stored), "first_pct").orderBy("rank", "location")
+
+
+def forecast_accuracy(spark: SparkSession, data_dir: str, weeks: int = 4) -> DataFrame:
+    """Per entity: how far coverage projected ``weeks`` ahead was from what was then reported."""
+    df = I.progress(spark, data_dir)
+    forecast = pace_history(spark, data_dir).where("weekly_rate IS NOT NULL").select(
+        "location", F.date_add("date", 7 * weeks).alias("date"),
+        (F.col("first_pct") + weeks * F.col("weekly_rate")).alias("_forecast"))
+    reported = P.distinct_days(df, ["location"], "date", I.FIRST)
+    error = F.col("_forecast") - F.col(I.FIRST)
+    return forecast.join(reported, ["location", "date"]).groupBy("location").agg(
+        F.count("*").alias("comparisons"), F.avg(error).alias("mean_error"), F.avg(F.abs(error)).alias("mean_abs_error"))
 
 
 def stalled_entities(spark: SparkSession, data_dir: str) -> DataFrame:

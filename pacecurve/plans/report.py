@@ -12,6 +12,7 @@ from pacecurve.functions.text import replace_all
 from pacecurve.operators.labels import label_entities, translate
 from pacecurve.operators.matching import enrich
 from pacecurve.operators.quality import keep_reportable
+from pacecurve.operators.ranking import competition_rank
 from pacecurve.operators.scoring import heat_cells, minmax_scores as add_scores, number_text
 from pacecurve.plans import inputs as I
 from pacecurve.plans.progress import first_dose_pace, full_dose_pace
@@ -23,12 +24,14 @@ REPORT_COLUMNS = ("label", "updated", "first_pct", "weekly_rate", "weeks_to_targ
 
 
 def build_report(pace: DataFrame, curves: DataFrame, codes: DataFrame, dictionary: DataFrame,
-                 rules: ReportRules = DEFAULT_RULES, share: str = "first_pct") -> DataFrame:
+                 rules: ReportRules = DEFAULT_RULES, share: str = "first_pct",
+                 sort_by: str | None = None) -> DataFrame:
     """Compose forecasts, curves and labels into the published, sorted rows.
 
     ``pace`` is one row per entity (a forecast whose coverage column is
     ``share``), ``curves`` one row per entity with ``cases`` and ``deaths``
-    arrays.
+    arrays.  Rows come with the largest value of ``sort_by`` first (by default
+    the coverage; or ``weekly_rate`` or ``weeks_to_target``), then by label.
     """
     c = curves.select(F.col("entity").alias("_entity"), "cases", "deaths")
     rows = pace.join(c, pace["location"] == c["_entity"], "left").drop("_entity")
@@ -45,7 +48,7 @@ def build_report(pace: DataFrame, curves: DataFrame, codes: DataFrame, dictionar
         "weekly_rate",
         round_half_even(F.col("weeks_to_target"), 0).cast("bigint").alias("weeks_to_target"),
         "cases", "deaths")
-    return out.orderBy(F.col(share).desc_nulls_last(), F.col("label").asc_nulls_last())
+    return out.orderBy(F.col(sort_by or share).desc_nulls_last(), F.col("label").asc_nulls_last())
 
 
 def report_inputs(spark: SparkSession, data_dir: str, rules: ReportRules = DEFAULT_RULES):
@@ -54,16 +57,19 @@ def report_inputs(spark: SparkSession, data_dir: str, rules: ReportRules = DEFAU
     return first_dose_pace(progress, rules), I.curves(spark, data_dir, progress, rules)
 
 
-def report_rows(spark: SparkSession, data_dir: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+def report_rows(spark: SparkSession, data_dir: str, rules: ReportRules = DEFAULT_RULES,
+                sort_by: str | None = None) -> DataFrame:
     """The report's rows as a lazy, sorted DataFrame (nothing written)."""
     pace, curves = report_inputs(spark, data_dir, rules)
-    return build_report(pace, curves, I.codes(spark, data_dir), I.dictionary(spark, data_dir), rules)
+    return build_report(pace, curves, I.codes(spark, data_dir), I.dictionary(spark, data_dir), rules, sort_by=sort_by)
 
 
 def publish_report(spark: SparkSession, data_dir: str, out: str,
-                   rules: ReportRules = DEFAULT_RULES) -> DataFrame:
-    """Write the report to ``out`` (replacing an earlier write) and read it back."""
-    write_report(report_rows(spark, data_dir, rules), out)
+                   rules: ReportRules = DEFAULT_RULES, sort_by: str | None = None) -> DataFrame:
+    """Write the report to ``out`` (replacing an earlier write) and read it back.
+
+    The stored report keeps the order of ``sort_by``."""
+    write_report(report_rows(spark, data_dir, rules, sort_by), out)
     return read_report(spark, out)
 
 
@@ -78,11 +84,22 @@ def progress_report(spark: SparkSession, data_dir: str, rules: ReportRules = DEF
 
 
 def report_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report written twice to one new folder and read back in order: the
-    second write replaces the first."""
+    """The report, computed once, written twice to one new folder and read back
+    in order: the second write replaces the first."""
+    report = stored_report(spark, data_dir)
     out = fresh_dir(spark, "report")
-    publish_report(spark, data_dir, out)
-    return publish_report(spark, data_dir, out)
+    write_report(report, out)
+    write_report(report, out)
+    return read_report(spark, out)
+
+
+def report_sort_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each report row's position by coverage, by pace and by weeks left, largest first."""
+    ranked = stored_report(spark, data_dir).select("label", "first_pct", "weekly_rate", "weeks_to_target",
+                                                   F.round("weekly_rate", 6).alias("_pace"))
+    for value, position in (("first_pct", "by_coverage"), ("_pace", "by_pace"), ("weeks_to_target", "by_weeks")):
+        ranked = competition_rank(ranked, value, out=position)
+    return ranked.drop("_pace")
 
 
 def full_dose_report(spark: SparkSession, data_dir: str,
@@ -147,9 +164,8 @@ def load_progress_feed(progress: DataFrame, locations: DataFrame, out: str, quar
     valid = F.col("location").isNotNull() & F.col("date").isNotNull()
     progress.where(~valid).write.mode("overwrite").parquet(quarantine)
     clean = (progress.where(valid & ~F.col("location").isin(list(rules.excluded_entities)))
-             .dropDuplicates(["location", "date"])
-             .select("location", "iso_code", "date", F.col(I.FIRST).alias("first_pct"),
-                     F.col(I.FULL).alias("full_pct")))
+             .groupBy("location", "iso_code", "date")
+             .agg(F.max(I.FIRST).alias("first_pct"), F.max(I.FULL).alias("full_pct")))
     clean = enrich(clean, locations, ["location", "iso_code"], ["vaccines"])
     clean.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)

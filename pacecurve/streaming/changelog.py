@@ -3,18 +3,21 @@
 Each micro-batch's updated rows are written to ``<path>/batch_id=<n>``,
 replacing that folder if the batch is retried after a failure, so the sink
 is exactly-once together with the query's checkpoint.  The current table is
-the newest row per key across batches; readers compute it on read, so no
-earlier file is ever rewritten.
+the newest row per key across batches, computed on read.  :func:`compact` folds
+past batches into a base table beside the changelog, so that reads don't grow
+with the stream's age; no earlier file is ever rewritten.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH = "batch_id"
+UPTO = "upto_batch"
 
 
 def changelog_writer(path: str):
@@ -24,10 +27,41 @@ def changelog_writer(path: str):
     return write
 
 
-def current(spark: SparkSession, path: str, keys: Sequence[str], schema=None) -> DataFrame:
+def _newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The newest version of every key, with its batch."""
+    values = [c for c in rows.columns if c not in (*keys, BATCH)]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"), F.max(BATCH).alias(BATCH))
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values], BATCH)
+
+
+def _since_base(spark: SparkSession, path: str) -> DataFrame:
+    """The newest base table and the batches after it; earlier batches aren't read."""
+    changes = spark.read.parquet(path)
+    try:
+        bases = spark.read.parquet(_bases(path))
+    except AnalysisException:  # never compacted
+        return changes
+    upto = bases.agg(F.max(UPTO)).first()[0]
+    base = bases.where(F.col(UPTO) == upto).drop(UPTO)
+    return changes.where(F.col(BATCH) > upto).unionByName(base)
+
+
+def _bases(path: str) -> str:
+    return f"{path.rstrip('/')}-base"
+
+
+def compact(spark: SparkSession, path: str, keys: Sequence[str]) -> int:
+    """Fold all batches so far into a new base table; returns the last one folded.
+
+    Run it between runs of the stream.  Readers use a base only once it is
+    complete, so a compaction that fails changes nothing and can be repeated.
+    """
+    last = spark.read.parquet(path).agg(F.max(BATCH)).first()[0]
+    _newest(_since_base(spark, path).where(F.col(BATCH) <= last), keys).write.mode("overwrite").option(
+        "partitionOverwriteMode", "static").parquet(f"{_bases(path)}/{UPTO}={last}")
+    return last
+
+
+def current(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
     """The newest version of every key in the changelog at ``path``."""
-    reader = spark.read
-    df = reader.parquet(path)
-    values = [c for c in df.columns if c not in (*keys, BATCH)]
-    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    return _newest(_since_base(spark, path), keys).drop(BATCH)

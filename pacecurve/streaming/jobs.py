@@ -1,34 +1,38 @@
 """Streaming jobs: progress ingest, pace, milestones, daily counts and curves.
 
-All jobs read a folder of Parquet files as a stream (``max_files`` per
-micro-batch), write to durable folders and keep a checkpoint.  Run with
+All jobs read a folder of Parquet files as a stream (all that have arrived in one
+micro-batch, unless ``max_files`` bounds it), write to durable folders and keep a checkpoint.  Run with
 ``available_now=True`` they process what has arrived and stop; run again
 with the same folders they resume from the checkpoint.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pacecurve.functions.text import replace_all
 from pacecurve.operators import series as S
 from pacecurve.plans import inputs as I
 from pacecurve.plans.counts import daily_new_from_totals
-from pacecurve.plans.progress import milestone_rows
+from pacecurve.plans.progress import first_dose_pace, milestone_rows
 from pacecurve.plans.rules import DEFAULT_RULES, ReportRules
+from pacecurve.session import fresh_dir
 from pacecurve.streaming.changelog import changelog_writer, current
 
+# What identifies a row of each job's changelog.
+PACE_KEYS = ["location", "iso_code", "date"]
+MILESTONE_KEYS = ["location", "measure", "threshold"]
+COUNTRY_KEYS = ["country", "series", "date"]
+ENTITY_KEYS = ["entity", "series", "date"]
+
 PROGRESS_COLUMNS = ["location", "iso_code", "date", I.FIRST, I.FULL]
 
 
-def _stream(spark: SparkSession, source: str, schema: T.StructType, max_files: int) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(source)
+def _stream(spark: SparkSession, source: str, schema: T.StructType, max_files: int | None) -> DataFrame:
+    reader = spark.readStream.schema(schema)
+    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(source)
 
 
 def _run(writer, checkpoint: str, available_now: bool = True):
@@ -43,8 +47,8 @@ def _run(writer, checkpoint: str, available_now: bool = True):
 # --- progress ingest -----------------------------------------------------------------
 
 def ingest_progress(spark: SparkSession, source: str, schema: T.StructType, table: str,
-                    quarantine: str, checkpoint: str, max_files: int = 1,
-                    available_now: bool = True, lateness: str | None = None):
+                    quarantine: str, checkpoint: str, max_files: int | None = None,
+                    available_now: bool = True):
     """Append each new entity-day of the progress feed to ``table`` once.
 
     Repeats within or across batches are dropped by the streaming
@@ -52,22 +56,14 @@ def ingest_progress(spark: SparkSession, source: str, schema: T.StructType, tabl
     late rows are applied whenever they arrive.  Rows without a location or
     day go to ``quarantine``.  Both sinks are exactly-once file sinks.
 
-    The state holds one key per entity-day seen.  ``lateness`` (for example
-    ``"90 days"``) bounds it instead: keys older than the newest report day
-    minus ``lateness`` are dropped from the state, and rows that late are
-    no longer de-duplicated against earlier ones.
+    The state holds one key per entity-day seen, however old, so that no row
+    is lost for arriving late.
     """
     rows = _stream(spark, source, schema, max_files)
     valid = F.col("location").isNotNull() & F.col("date").isNotNull()
     q1 = _run(rows.where(~valid).writeStream.format("parquet").option("path", quarantine),
               f"{checkpoint}/quarantine", available_now)
-    clean = rows.where(valid).select(*PROGRESS_COLUMNS)
-    if lateness:
-        clean = (clean.withColumn("_day", F.col("date").cast("timestamp"))
-                 .withWatermark("_day", lateness)
-                 .dropDuplicatesWithinWatermark(["location", "date"]).drop("_day"))
-    else:
-        clean = clean.dropDuplicates(["location", "date"])
+    clean = rows.where(valid).select(*PROGRESS_COLUMNS).dropDuplicates(["location", "date"])
     q2 = _run(clean.writeStream.format("parquet").option("path", table).outputMode("append"),
               f"{checkpoint}/table", available_now)
     return q1, q2
@@ -75,84 +71,30 @@ def ingest_progress(spark: SparkSession, source: str, schema: T.StructType, tabl
 
 # --- first-dose pace -------------------------------------------------------------------
 
-PACE_STATE = T.StructType([
-    T.StructField("dates", T.ArrayType(T.DateType())),
-    T.StructField("values", T.ArrayType(T.DoubleType())),
-    T.StructField("codes", T.ArrayType(T.StringType())),
-])
-PACE_OUT = T.StructType([
-    T.StructField("location", T.StringType()),
-    T.StructField("iso_code", T.StringType()),
-    T.StructField("date", T.DateType()),
-    T.StructField("first_pct", T.DoubleType()),
-    T.StructField("weekly_rate", T.DoubleType()),
-    T.StructField("weeks_to_target", T.DoubleType()),
-])
-
-
-def _pace_state_fn(last_n: int, target: float, period: int):
-    """Per entity: merge new observations into the newest ``last_n`` kept in state
-    and emit the forecast from them.
-
-    Each Arrow chunk of the entity's rows is merged with what is kept and cut
-    back to the newest ``last_n`` days at once, so memory stays at one chunk
-    plus ``last_n`` rows however many rows one entity brings in a batch.  A
-    later arrival of an entity-day replaces the kept one.
-    """
-    def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        kept = pd.DataFrame({"date": pd.Series([], dtype=object),
-                             "value": pd.Series([], dtype="float64"),
-                             "iso_code": pd.Series([], dtype=object)})
-        if state.exists:
-            dates, values, codes = state.get
-            kept = pd.DataFrame({"date": list(dates), "value": pd.Series(values, dtype="float64"),
-                                 "iso_code": list(codes)})
-        for pdf in batches:
-            both = pd.concat([kept, pdf[["date", "value", "iso_code"]]], ignore_index=True)
-            kept = (both.drop_duplicates("date", keep="last")
-                    .sort_values("date", ascending=False).head(last_n))
-        state.update((kept["date"].tolist(), kept["value"].astype(float).tolist(),
-                      kept["iso_code"].tolist()))
-        n = len(kept)
-        v_new, v_old = float(kept["value"].iloc[0]), float(kept["value"].iloc[-1])
-        step = (v_new - v_old) / (n - 1) if n > 1 else None
-        weekly = step * period if step is not None else None
-        weeks = ((target - v_new) / step) / period if step else None
-        yield pd.DataFrame({"location": [key[0]], "iso_code": [kept["iso_code"].iloc[0]],
-                            "date": [kept["date"].iloc[0]], "first_pct": [v_new],
-                            "weekly_rate": pd.array([weekly], dtype="Float64"),
-                            "weeks_to_target": pd.array([weeks], dtype="Float64")})
-    return update
-
-
 def stream_pace(spark: SparkSession, source: str, schema: T.StructType, changes: str,
-                checkpoint: str, rules: ReportRules = DEFAULT_RULES, max_files: int = 1,
-                available_now: bool = True):
-    """Keep each entity's first-dose forecast current as progress rows arrive.
+                checkpoint: str, max_files: int | None = None, available_now: bool = True):
+    """Keep each entity-day's first-dose share current as progress rows arrive.
 
-    Arrival order does not matter: the state holds the newest ``last_n``
-    observations by date, so a late old row is ignored and a late new one
-    displaces the oldest; a repeated entity-day replaces itself.
+    A built-in aggregate, combined before the shuffle, so an entity whose rows
+    fill a batch sends one row per day from each task.  Arrival order and
+    repeats don't matter.  :func:`current_pace` computes the forecast on read.
     """
-    rows = (_stream(spark, source, schema, max_files)
-            .where(F.col(I.FIRST).isNotNull() & F.col("date").isNotNull())
-            .select("location", "iso_code", "date", F.col(I.FIRST).alias("value")))
-    out = rows.groupBy("location").applyInPandasWithState(
-        _pace_state_fn(rules.last_n, rules.target, rules.period), PACE_OUT, PACE_STATE,
-        "update", GroupStateTimeout.NoTimeout)
-    return _run(out.writeStream.outputMode("update").foreachBatch(changelog_writer(changes)),
+    rows = _stream(spark, source, schema, max_files).where(F.col(I.FIRST).isNotNull() & F.col("date").isNotNull())
+    agg = rows.groupBy("location", "iso_code", "date").agg(F.max(I.FIRST).alias(I.FIRST))
+    return _run(agg.writeStream.outputMode("update").foreachBatch(changelog_writer(changes)),
                 checkpoint, available_now)
 
 
-def current_pace(spark: SparkSession, changes: str) -> DataFrame:
-    return current(spark, changes, ["location"]).select(
+def current_pace(spark: SparkSession, changes: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    days = current(spark, changes, PACE_KEYS)
+    return first_dose_pace(days, rules).select(
         "location", "iso_code", "date", "first_pct", "weekly_rate", "weeks_to_target")
 
 
 # --- coverage milestones --------------------------------------------------------------------
 
 def stream_milestones(spark: SparkSession, source: str, schema: T.StructType, changes: str,
-                      checkpoint: str, max_files: int = 1, available_now: bool = True):
+                      checkpoint: str, max_files: int | None = None, available_now: bool = True):
     """Earliest day each share reached 50 and 70, updated as rows arrive; a late
     earlier day lowers the answer."""
     rows = milestone_rows(_stream(spark, source, schema, max_files))
@@ -162,15 +104,14 @@ def stream_milestones(spark: SparkSession, source: str, schema: T.StructType, ch
 
 
 def current_milestones(spark: SparkSession, changes: str) -> DataFrame:
-    df = spark.read.parquet(changes)
-    return (df.groupBy("location", "measure", "threshold").agg(F.min("reached").alias("reached"))
+    return (current(spark, changes, MILESTONE_KEYS)
             .select("location", "measure", F.col("threshold").cast("int"), "reached"))
 
 
 # --- daily new counts per feed country -----------------------------------------------------
 
 def stream_country_totals(spark: SparkSession, source: str, schema: T.StructType, changes: str,
-                          checkpoint: str, max_files: int = 1, available_now: bool = True):
+                          checkpoint: str, max_files: int | None = None, available_now: bool = True):
     """Per feed country, series and day: the running sum of non-NULL cells and
     their count, updated in the changelog as long count rows arrive."""
     rows = _stream(spark, source, schema, max_files)
@@ -181,7 +122,7 @@ def stream_country_totals(spark: SparkSession, source: str, schema: T.StructType
 
 
 def current_daily_new(spark: SparkSession, changes: str) -> DataFrame:
-    totals = current(spark, changes, ["country", "series", "date"])
+    totals = current(spark, changes, COUNTRY_KEYS)
     return daily_new_from_totals(totals.where(F.col("cells") > 0).select("country", "series", "date", "total"))
 
 
@@ -189,11 +130,16 @@ def current_daily_new(spark: SparkSession, changes: str) -> DataFrame:
 
 def stream_entity_totals(spark: SparkSession, source: str, schema: T.StructType,
                          progress: DataFrame, changes: str, checkpoint: str,
-                         rules: ReportRules = DEFAULT_RULES, max_files: int = 1,
+                         rules: ReportRules = DEFAULT_RULES, max_files: int | None = None,
                          available_now: bool = True):
     """Per reported entity, series and day: the roll-up of non-zero province cells,
-    kept current in the changelog as long count rows arrive."""
-    entities = I.reported_entities(progress)
+    kept current in the changelog as long count rows arrive.
+
+    The reported entities are stored once per run; micro-batches join to
+    that short list, not to the progress feed."""
+    stored = fresh_dir(spark, "reported-entities")
+    I.reported_entities(progress).write.parquet(stored)
+    entities = spark.read.parquet(stored)
     rows = _stream(spark, source, schema, max_files)
     rows = rows.withColumn("entity", replace_all(F.col("country"), rules.feed_rewrites))
     rows = rows.join(entities, rows["entity"] == entities["location"], "left_semi")
@@ -203,7 +149,7 @@ def stream_entity_totals(spark: SparkSession, source: str, schema: T.StructType,
 
 
 def current_curves(spark: SparkSession, changes: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
-    rollup = current(spark, changes, ["entity", "series", "date"])
+    rollup = current(spark, changes, ENTITY_KEYS)
     total = S.total_series(rollup, label=rules.total_label)
     onset = S.align_to_onset(S.cluster_by_entity(rollup.unionByName(total)), period=rules.period)
     daily = S.increments(onset).select("entity", "series", "date", "week_index", "increment")
