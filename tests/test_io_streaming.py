@@ -12,6 +12,7 @@ from pacecurve.session import fresh_dir
 from pacecurve.sources.csv_feeds import read_feed
 from pacecurve.sources.sinks import read_report, write_report
 from pacecurve.streaming import jobs as J
+from pacecurve.streaming.changelog import changelog_writer, compact, current
 
 PROGRESS_SCHEMA = ("location string, iso_code string, date date, "
                    "people_vaccinated_per_hundred double, people_fully_vaccinated_per_hundred double")
@@ -74,14 +75,31 @@ def test_pace_and_ingest_streams_survive_restart_and_late_rows(spark):
     assert table.select("location", "date").distinct().count() == len(rows)
 
 
-def test_ingest_with_bounded_state_still_drops_repeats(spark):
-    rows = _progress_rows(6)
-    root = fresh_dir(spark, "stream-bounded")
+def test_rows_of_any_age_reach_the_table_or_quarantine(spark):
+    rows = _progress_rows(3)
+    late = [("A", "XA", date(2020, 1, d), 1.0, None) for d in (1, 2)] + [(None, "X", date(2020, 1, 1), 1.0, None)]
+    root = fresh_dir(spark, "stream-late")
     src = f"{root}/source"
     schema = spark.createDataFrame(rows, PROGRESS_SCHEMA).schema
-    for part in (rows, rows[:3]):
+    for part in (rows, late + rows[:3]):
         spark.createDataFrame(part, PROGRESS_SCHEMA).coalesce(1).write.mode("append").parquet(src)
-        J.ingest_progress(spark, src, schema, f"{root}/table", f"{root}/q", f"{root}/ckpt",
-                          lateness="30 days")
-    table = spark.read.parquet(f"{root}/table")
-    assert table.count() == len(rows)
+        J.ingest_progress(spark, src, schema, f"{root}/table", f"{root}/q", f"{root}/ckpt")
+    found = sorted((r["location"], r["date"]) for r in spark.read.parquet(f"{root}/table").collect())
+    assert found == sorted((r[0], r[2]) for r in rows + late[:2])
+    assert spark.read.parquet(f"{root}/q").count() == 1
+
+
+def test_compaction_keeps_the_newest_rows_and_spares_old_batches(spark):
+    path = f"{fresh_dir(spark, 'changelog')}/changes"
+    write = changelog_writer(path)
+    batch = lambda *rows: spark.createDataFrame(rows, "k string, v long")
+    write(batch(("a", 1), ("b", 1)), 0)
+    write(batch(("a", 2)), 1)
+    assert compact(spark, path, ["k"]) == compact(spark, path, ["k"]) == 1  # a repeated compaction changes nothing
+    write(batch(("c", 3), ("b", 3)), 2)
+    now = current(spark, path, ["k"])
+    assert sorted(map(tuple, now.collect())) == [("a", 2), ("b", 3), ("c", 3)]
+    plan = now._jdf.queryExecution().executedPlan().toString()
+    assert "batch_id" in plan and "PartitionFilters: [isnotnull(batch_id" in plan
+    assert compact(spark, path, ["k"]) == 2
+    assert sorted(map(tuple, current(spark, path, ["k"]).collect())) == [("a", 2), ("b", 3), ("c", 3)]

@@ -7,6 +7,7 @@ import re
 import pytest
 
 from pacecurve.plans.catalog import JOBS
+from pacecurve.plans.merge import merge_snapshot
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "CartesianProduct",
              "BroadcastNestedLoopJoin")
@@ -50,3 +51,10 @@ def test_scan_reads_only_needed_columns(spark, sf_dir):
     schema = re.search(r"ReadSchema: (struct<[^\n]*>)", plan).group(1)
     assert "people_fully_vaccinated_per_hundred" not in schema
     assert "total_vaccinations" not in schema
+
+
+def test_merging_a_snapshot_uses_hash_aggregates_only(spark, sf_dir):
+    feed = spark.read.parquet(f"{sf_dir}/vax_progress.parquet").select(
+        "location", "iso_code", "date", "people_vaccinated_per_hundred")
+    plan = plan_of(merge_snapshot(feed, feed))
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
