@@ -152,7 +152,9 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_i
                 [batch.column("id"), batch.column("item"), pa.array(at + first), pa.array(at + last), pa.array(share)],
                 names=["id", "item", "first", "last", "share"]).filter(good)
 
-    overlaps = pairs.select("id", "item", "at", "around", "there").mapInArrow(
+    # documents that share a common passage are dealt out again before the comparison
+    dealt = pairs.select("id", "item", "at", "around", "there").repartition("id", "at")
+    overlaps = dealt.mapInArrow(
         compare, f"id {rows.schema['id'].dataType.simpleString()}, item {item_id}, first long, last long, share double")
     return (overlaps.groupBy("id", "item")
             .agg(F.count("*").alias("n_overlaps"), F.min("first").alias("first_word"), F.max("last").alias("last_word"),
