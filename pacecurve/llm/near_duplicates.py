@@ -56,8 +56,10 @@ def samples_of(elements: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np
     first = starts[:-1][np.diff(starts) > 0]
     spread = mix(elements + _K)
     out = np.empty((len(first), SAMPLES), np.uint64)
-    for i in range(SAMPLES):
-        out[:, i] = np.minimum.reduceat(spread * np.uint64((2 * i + 1) * 0xBF58476D1CE4E5B9 % (1 << 64)), first) if len(first) else 0
+    # unrelated factors, so that one sample says nothing about the next
+    factors = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64) * _K) | np.uint64(1)
+    for i, factor in enumerate(factors):
+        out[:, i] = np.minimum.reduceat((spread ^ (factor >> np.uint64(1))) * factor, first) if len(first) else 0
     return mix(np.add.reduceat(mix(spread), first) if len(first) else np.zeros(0, np.uint64)), out
 
 
