@@ -17,38 +17,42 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pacecurve.functions.dates import header_date
+from pacecurve.functions.dates import HEADER_PATTERN, header_date
 
 # Non-day columns of a wide count feed.
 ID_COLUMNS = ("province_state", "country_region", "lat", "lon")
 
 
 def header_table(spark: SparkSession, wide: DataFrame,
-                 id_columns: Iterable[str] = ID_COLUMNS) -> DataFrame:
-    """One row per non-id column: ``header``, 1-based ``position``, parsed ``date``."""
+                 id_columns: Iterable[str] = ID_COLUMNS, pattern: str = HEADER_PATTERN) -> DataFrame:
+    """One row per non-id column: ``header``, 1-based ``position``, parsed ``date``.
+
+    ``pattern`` finds month, day and two-digit year in a header, for feeds
+    that name their day columns in another way."""
     ids = set(id_columns)
     headers = [c for c in wide.columns if c not in ids]
     rows = [(h, i + 1) for i, h in enumerate(headers)]
     schema = T.StructType([T.StructField("header", T.StringType(), False),
                            T.StructField("position", T.IntegerType(), False)])
     df = spark.createDataFrame(rows, schema)
-    return df.select("header", "position", header_date(F.col("header")).alias("date"))
+    return df.select("header", "position", header_date(F.col("header"), pattern).alias("date"))
 
 
 _PARSED: dict = {}
 
 
 def day_columns(spark: SparkSession, wide: DataFrame,
-                id_columns: Iterable[str] = ID_COLUMNS) -> tuple[list, list[str]]:
+                id_columns: Iterable[str] = ID_COLUMNS,
+                pattern: str = HEADER_PATTERN) -> tuple[list, list[str]]:
     """Day columns of ``wide`` as [(header, date)] in date order, plus rejected headers.
 
     The list is as long as the schema is wide, so it is safe to bring to the
     driver; it drives the literal dates of the unpivot.  Parsed headers are
     remembered per schema, since all feeds of a run share one header.
     """
-    key = (tuple(wide.columns), tuple(id_columns))
+    key = (tuple(wide.columns), tuple(id_columns), pattern)
     if key not in _PARSED:
-        parsed = header_table(spark, wide, id_columns).collect()
+        parsed = header_table(spark, wide, id_columns, pattern).collect()
         days = sorted(((r.header, r.date) for r in parsed if r.date is not None), key=lambda x: x[1])
         rejected = [r.header for r in parsed if r.date is None]
         _PARSED[key] = (days, rejected)

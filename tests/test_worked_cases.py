@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from pacecurve.plans import checks, counts, progress, published, report
 from pacecurve.session import fresh_dir
+from pacecurve.sources.wide import day_columns
 
 D = lambda day, month=3: date(2020, month, day)
 SHARES = "people_vaccinated_per_hundred double, people_fully_vaccinated_per_hundred double, total_boosters_per_hundred double"
@@ -180,3 +181,9 @@ def test_stored_report_keeps_the_chosen_order(spark, sf_dir, column):
     stored = report.publish_report(spark, sf_dir, fresh_dir(spark, "sorted-report"), sort_by=column).collect()
     values = [r[column] for r in stored]
     assert len(values) > 2 and values == sorted(values, reverse=True)
+
+
+def test_day_columns_of_another_naming(spark):
+    feed = spark.createDataFrame([("p", "A", 1, 2)], "`Province/State` string, `Country/Region` string, `1/23/20` long, `1/22/20` long")
+    days, rejected = day_columns(spark, feed, ["Province/State", "Country/Region"], published.DAY_HEADER)
+    assert days == [("1/22/20", date(2020, 1, 22)), ("1/23/20", date(2020, 1, 23))] and rejected == []
