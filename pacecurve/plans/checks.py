@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pacecurve.functions.once import compute_once
 from pacecurve.plans import inputs as I
 from pacecurve.plans.progress import MEASURES
-from pacecurve.sources import tables as T
 from pacecurve.sources.wide import cells_sql, dates_sql, day_columns
 
 
