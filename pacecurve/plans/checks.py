@@ -117,16 +117,12 @@ def count_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_inner_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per province and series: zero or missing day cells after the onset.
 
-    One pass over the day cells that counts places, the onset's place and the
-    gaps after it.
+    The onset's place is computed once per row; the cells after it are then
+    counted in one more pass.
     """
-    start = F.struct(_long(0).alias("place"), _long(0).alias("at"), _long(0).alias("gaps"))
-
-    def step(state: Column, cell: Column) -> Column:
-        place, filled = state["place"] + 1, F.coalesce(cell > 0, F.lit(False))
-        gap = (state["at"] > 0) & (cell.isNull() | (cell == 0))
-        return F.struct(place.alias("place"), F.when((state["at"] == 0) & filled, place).otherwise(state["at"]).alias("at"),
-                        (state["gaps"] + gap.cast("bigint")).alias("gaps"))
-
-    out = _one_pass(_feed_arrays(spark, data_dir), start, step).where(F.col("at") > 0)
-    return out.select("series", "country", "province", F.element_at("dates", F.col("at").cast("int")).alias("onset"), "gaps")
+    onset = F.array_position(F.transform("cells", lambda x: F.coalesce(x > 0, F.lit(False))), True)
+    rows = compute_once(_feed_arrays(spark, data_dir), ["series", "country", "province", "dates", "cells"], at=onset)
+    gaps = F.size(F.filter("cells", lambda x, i: (i >= F.col("at")) & (x.isNull() | (x == 0))))
+    return rows.where(F.col("at") > 0).select("series", "country", "province",
+                                              F.element_at("dates", F.col("at").cast("int")).alias("onset"),
+                                              gaps.cast("bigint").alias("gaps"))
