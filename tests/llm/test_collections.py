@@ -54,19 +54,46 @@ def test_recurring_templates_go_from_all_but_one_document(spark):
             (5, "short line\nshort line"), (6, "short line"), (7, None), (8, ""), (9, "a line with some words in it twice\n" * 2)]
     docs = spark.createDataFrame([(*r, "kept") for r in rows], "doc_id long, text string, _lines string")
     out = {r.doc_id: (r.text, r.n_dropped, r._lines) for r in line_templates.drop_recurring_lines(docs).collect()}
-    assert out[1] == (line, 0, "kept") and out[2][:2] == ("", 1) and out[4][:2] == (rows[3][1], 0)
+    assert out[1] == (line, 0, "kept") and out[2][:2] == out[4][:2] == out[6][:2] == ("", 1)
     assert out[3][:2] == ("own words of the third text stand here alone today\n\nend", 1)
-    assert [out[i][:2] for i in (5, 6, 7, 8, 9)] == [(t, 0) for _, t in rows[4:]]
+    assert [out[i][:2] for i in (5, 7, 8, 9)] == [(t, 0) for i, t in rows if i in (5, 7, 8, 9)]
 
 
-def test_a_variable_field_is_any_one_region(spark):
+def test_variable_fields_may_stand_anywhere(spark):
     words = "w1a b c d e f g h i j k l m n o".replace("w1a", "a").split()
     other = lambda *places: " ".join("x" + w if i in places else w for i, w in enumerate(words))
-    docs = [(1, other()), (2, other(4)), (3, other(13, 14)), (4, other(1)), (5, other(4, 14))]
+    docs = [(1, other()), (2, other(4)), (3, other(13, 14)), (4, other(1)), (5, other(4, 14)), (6, other(0, 7, 12)),
+            (7, other(2, 3, 5, 8, 9, 10, 11))]
     out = {r.doc_id: r.n_dropped for r in line_templates.drop_recurring_lines(
         spark.createDataFrame(docs, "doc_id long, text string")).collect()}
-    # a leading word tells templates apart; 5 differs from 1 in two regions, but from 2 and 3 in one
-    assert out == {1: 0, 2: 1, 3: 1, 4: 0, 5: 1}
+    # 7 differs from all others in more than a quarter of its words
+    assert out == {1: 0, 2: 1, 3: 1, 4: 1, 5: 1, 6: 1, 7: 0}
+
+
+def test_short_lines_recur_word_for_word(spark):
+    docs = [(1, "Share this page\nyes\nPage 3"), (2, "share this page!\nno\n---"), (3, "Share that page\nPage 4\nyes\n\n---")]
+    out = {r.doc_id: (r.text, r.n_dropped) for r in line_templates.drop_recurring_lines(
+        spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert out == {1: (docs[0][1], 0), 2: ("no\n---", 1), 3: ("Share that page\nPage 4\n\n---", 1)}
+
+
+@pytest.mark.parametrize("block, min_documents", [(1024, 2), (16, 2), (16, 3)])
+def test_recurring_lines_equal_brute_force(spark, monkeypatch, block, min_documents):
+    monkeypatch.setattr(line_templates, "BLOCK", block)
+    draw = random.Random(12)
+    bases = [sentence(draw, n).split() for n in (8, 9, 15, 40, 300) for _ in range(3)]
+    docs = []
+    for i in range(150):
+        words = list(draw.choice(bases))
+        for place in draw.sample(range(len(words)), int(len(words) * draw.choice([0, 0.1, 0.2, 0.3, 0.5]))):
+            words[place] = sentence(draw, 1)
+        docs.append((i, words))
+    alike = lambda a, b: len(a) == len(b) and sum(x != y for x, y in zip(a, b)) <= len(a) // 4
+    holders = {i: [j for j, b in docs if alike(a, b)] for i, a in docs}
+    expected = {i: int(len(h) >= min_documents and min(h) < i) for i, h in holders.items()}
+    out = line_templates.drop_recurring_lines(spark.createDataFrame([(i, " ".join(w)) for i, w in docs], "doc_id long, text string"),
+                                              min_documents=min_documents)
+    assert {r.doc_id: r.n_dropped for r in out.collect()} == expected and 0 < sum(expected.values()) < 140
 
 
 def test_repeated_rows_are_one_document(spark):
@@ -106,7 +133,6 @@ def test_every_passage_of_an_item_is_found(spark):
                                         spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
     assert {(r.doc_id, r.item_id) for r in out.collect()} == {(i, i % 20) for i in range(300)}
 
-
 # --- neighbours ---
 
 def exact_neighbours(rows, k):
@@ -137,7 +163,6 @@ def test_full_reach_is_exact(spark, shard_rows, block_rows):
     assert {q: [i for _, i in n] for q, n in got.items()} == {q: [i for _, i in n] for q, n in want.items()}
     assert all(np.allclose([d for d, _ in got[q]], [d for d, _ in want[q]], atol=1e-12) for q in want)
 
-
 def test_smaller_reach_finds_most_and_empty_tables_none(spark):
     draw = np.random.default_rng(7)
     centres = draw.normal(size=(20, 16))
@@ -216,7 +241,6 @@ def test_large_buckets_are_split_further(spark, monkeypatch):
     out = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {(r.class_id, r.n_links) for r in out} == {(0, 39)}
 
-
 def test_repeated_rows_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c d e f")] * 2 + [(2, "a b c d e f")], "doc_id long, text string")
     assert sorted((r.doc_id, r.class_id, r.n_copies) for r in near_duplicates.near_duplicate_classes(docs).collect()) == [
