@@ -5,8 +5,9 @@ elements again and again: at each step a path, the same for all texts on it,
 chooses which of a set's sampled elements (minhashes) to follow, one or
 sometimes two, so that two sets at the threshold are expected to keep one
 common path at any depth.  Texts that end on a common path are candidates.
-Runs with other choices repeat this until the target recall is met.  Buckets
-that remain large are split further.
+Runs with other choices repeat this until the target recall is met.  Sets in
+buckets that remain large walk again, deeper and in as many more runs as that
+depth needs.
 
 Copies collapse into one set before anything is joined.  Candidates are
 gathered into groups, and each group is compared by brute force on the exact
@@ -18,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
-from math import ceil, log
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,7 @@ from pacecurve.sources.tables import read_table
 
 SAMPLES = 64  # minhashes per set
 STEP = 5  # levels between two looks at the bucket sizes
+PATHS = 1 << 18  # paths walked at once, about
 LEVELS = 20
 BLOCK = 512  # sets on each side of one comparison
 SMALL_BUCKET = 8 * BLOCK  # brute force takes up to so many
@@ -82,12 +84,21 @@ def follow(paths: np.ndarray, sets: np.ndarray, samples: np.ndarray, steps: int,
     return paths, sets
 
 
-def runs_needed(threshold: float, recall: float, levels: int = 2 * STEP) -> int:
-    """Runs after which two sets at the threshold have met at ``levels`` with probability ``recall``."""
-    miss = 0.0
+def runs_needed(threshold: float, recall: float, levels: int) -> int:
+    """Runs after which two sets at the threshold have met at ``levels`` with probability ``recall``.
+
+    All runs choose from the same samples, so the share of samples that two
+    sets have in common counts, which spreads around the threshold.
+    """
+    shares = np.arange(SAMPLES + 1) / SAMPLES
+    weights = np.array([comb(SAMPLES, k) * threshold ** k * (1 - threshold) ** (SAMPLES - k) for k in range(SAMPLES + 1)])
+    miss = np.zeros(SAMPLES + 1)
     for _ in range(levels):
-        miss = (1 - threshold * (1 - miss)) * (1 - (1 - threshold) * (1 - miss))
-    return ceil(log(1 - recall) / log(miss))
+        miss = (1 - shares * (1 - miss)) * (1 - (1 / threshold - 1) * shares * (1 - miss))
+    runs = 1
+    while weights @ miss ** runs > 1 - recall:
+        runs += 1
+    return runs
 
 
 def compare_sets(names: np.ndarray, block: np.ndarray, elements: np.ndarray, sizes: np.ndarray,
@@ -126,42 +137,44 @@ def _candidate_links(spark: SparkSession, sets: DataFrame, threshold: float, rec
     Only the buckets' sums are shuffled.  The links come from walking the
     paths again, past a bitmap of the buckets that hold more than one set.
     """
-    runs = runs_needed(threshold, recall)
+    def ends(level: int, crowded=None, wanted=None):
+        runs = runs_needed(threshold, 1 - (1 - recall) * STEP / LEVELS, level)
 
-    def ends(large: list, wanted=None):
         def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                names = batch.column("set").to_numpy()
-                samples = batch.column("samples").flatten().to_numpy().view(np.uint64).reshape(-1, SAMPLES)
-                _, one = np.unique(names, return_index=True)  # copies walk alike
-                paths = mix(np.repeat(np.arange(1, runs + 1, dtype=np.uint64), len(one)) * _K)
-                paths, which = follow(paths, np.tile(one, runs), samples, STEP, threshold)
-                for bitmap in large:
-                    on = may_hold(bitmap.value, paths)
-                    paths, which = follow(paths[on], which[on], samples, STEP, threshold)
-                if wanted is not None:
-                    on = may_hold(wanted.value, paths)
-                    paths, which = paths[on], which[on]
-                yield pa.RecordBatch.from_arrays([pa.array(paths.view(np.int64)), pa.array(names[which])], names=["path", "set"])
+                if crowded is not None:
+                    batch = batch.filter(pa.array(may_hold(crowded.value, batch.column("set").to_numpy().view(np.uint64))))
+                for start in range(0, batch.num_rows, max(1, PATHS // runs)):
+                    part = batch.slice(start, max(1, PATHS // runs))
+                    names = part.column("set").to_numpy()
+                    samples = part.column("samples").flatten().to_numpy().view(np.uint64).reshape(-1, SAMPLES)
+                    _, one = np.unique(names, return_index=True)  # copies walk alike
+                    paths = mix(np.repeat(np.arange(1, runs + 1, dtype=np.uint64), len(one)) * _K)
+                    paths, which = follow(paths, np.tile(one, runs), samples, level, threshold)
+                    if wanted is not None:
+                        on = may_hold(wanted.value, paths)
+                        paths, which = paths[on], which[on]
+                    yield pa.RecordBatch.from_arrays([pa.array(paths.view(np.int64)), pa.array(names[which])], names=["path", "set"])
 
         return sets.mapInArrow(walk, "path long, set long")
 
     send = spark.sparkContext.broadcast
-    large: list = []
+    crowded = None
     links = []
     for level in range(STEP, LEVELS + 1, STEP):
         stored = fresh_dir(spark, "buckets")
-        (ends(large).groupBy("path").agg(F.min("set").alias("head"), F.max("set").alias("last"), F.count("*").alias("n"))
+        (ends(level, crowded).groupBy("path").agg(F.min("set").alias("head"), F.max("set").alias("last"), F.count("*").alias("n"))
          .where("head <> last").select("path", "head", "n").write.parquet(stored))
         buckets = spark.read.parquet(stored)
         more = buckets.where(F.col("n") > SMALL_BUCKET)
         last = level == LEVELS or more.isEmpty()
         done = buckets if last else buckets.where(F.col("n") <= SMALL_BUCKET)
-        members = ends(large, send(hash_filter(done.withColumnRenamed("path", "hash"))))
+        members = ends(level, crowded, send(hash_filter(done.withColumnRenamed("path", "hash"))))
         links.append(members.join(done, "path").where("set <> head").select(F.col("set").alias("u"), F.col("head").alias("v")))
         if last:
             break
-        large = [*large, send(hash_filter(more.withColumnRenamed("path", "hash")))]
+        within = ends(level, crowded, send(hash_filter(more.withColumnRenamed("path", "hash")))).join(more, "path", "left_semi")
+        crowded = send(hash_filter(within.select(F.col("set").alias("hash"))))
     return reduce(DataFrame.unionAll, links)
 
 

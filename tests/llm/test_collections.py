@@ -241,6 +241,18 @@ def test_large_buckets_are_split_further(spark, monkeypatch):
     out = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {(r.class_id, r.n_links) for r in out} == {(0, 39)}
 
+
+def test_pairs_at_the_threshold_meet_at_the_last_level(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "SMALL_BUCKET", 1)
+    draw = random.Random(14)
+    rows = []
+    for i in range(100):
+        base = sentence(draw, 12)
+        rows += [(2 * i, f"{base} one"), (2 * i + 1, f"{base} two")]  # 8 of 10 runs of five words in common
+    out = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in out} == {i: i - i % 2 for i, _ in rows}
+
+
 def test_repeated_rows_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c d e f")] * 2 + [(2, "a b c d e f")], "doc_id long, text string")
     assert sorted((r.doc_id, r.class_id, r.n_copies) for r in near_duplicates.near_duplicate_classes(docs).collect()) == [
