@@ -66,6 +66,10 @@ class VantageTree:
                 ids = np.broadcast_to(self.ids[members[part]], far[:, part].shape)
                 reached = np.concatenate([best[active], far[:, part]], 1)
                 named = np.concatenate([found[active], ids], 1)
+                # an id takes one place, also if an earlier shard held a copy
+                order = np.lexsort((reached, named), axis=1)
+                reached, named = np.take_along_axis(reached, order, 1), np.take_along_axis(named, order, 1)
+                reached[:, 1:][named[:, 1:] == named[:, :-1]] = np.inf
                 order = np.lexsort((named, reached), axis=1)[:, :k]
                 best[active] = np.take_along_axis(reached, order, 1)
                 found[active] = np.take_along_axis(named, order, 1)

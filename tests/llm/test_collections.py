@@ -163,6 +163,15 @@ def test_full_reach_is_exact(spark, shard_rows, block_rows):
     assert {q: [i for _, i in n] for q, n in got.items()} == {q: [i for _, i in n] for q, n in want.items()}
     assert all(np.allclose([d for d, _ in got[q]], [d for d, _ in want[q]], atol=1e-12) for q in want)
 
+
+def test_copies_in_several_shards_take_one_place(spark):
+    rows = [(i, [1.0 + i, 1.0]) for i in range(20)]
+    rows = [row for _ in range(4) for row in rows]
+    found = nearest.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(1), F.col("vec_id") == 0,
+                            k=5, shard_rows=20).collect()
+    assert sorted((r.rank, r.vec_id) for r in found) == [(i, i) for i in range(1, 6)]
+
+
 def test_smaller_reach_finds_most_and_empty_tables_none(spark):
     draw = np.random.default_rng(7)
     centres = draw.normal(size=(20, 16))
