@@ -52,11 +52,10 @@ def _around(words: Words, at: np.ndarray, row: np.ndarray) -> np.ndarray:
     return np.where(inside, words.hashes[np.clip(place, 0, len(words.hashes) - 1)], NONE)
 
 
-def _seed_rows(batch: pa.RecordBatch, masks: list[str], bitmap: np.ndarray | None, every: int) -> pa.RecordBatch:
+def _seed_rows(batch: pa.RecordBatch, masks: list[str], bitmap: np.ndarray | None) -> pa.RecordBatch:
     """Seeds of a batch with the words around them; with a bitmap, only those that it may hold.
 
-    Of neighbouring windows that pass, the first, the last and each
-    ``every``-th go on: they lie on the same overlap and would find it again.
+    Neighbouring windows all go on: they may belong to different items.
     """
     words = words_of(batch.column("text"))
     row_of = words.row_of()
@@ -69,10 +68,6 @@ def _seed_rows(batch: pa.RecordBatch, masks: list[str], bitmap: np.ndarray | Non
         else:
             fits &= may_hold(bitmap, seeds)
         at = np.flatnonzero(fits)
-        if bitmap is not None and len(at):
-            edge = np.ones(len(at), bool)
-            edge[1:-1] = (at[1:-1] - at[:-2] > 1) | (at[2:] - at[1:-1] > 1)
-            at = at[edge | (at % every == 0)]
         found.append((seeds[at], at))
     seeds, at = (np.concatenate(x) for x in zip(*found))
     around = _around(words, at, row_of[at]) if len(at) else np.zeros((0, WIDTH), np.uint64)
@@ -122,7 +117,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_i
 
     def item_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            yield _seed_rows(batch, masks, None, 1)
+            yield _seed_rows(batch, masks, None)
 
     item_id = items.schema["id"].dataType.simpleString()
     seeds = items.mapInArrow(item_seeds, types.format(item_id))
@@ -133,7 +128,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_i
 
     def document_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            yield _seed_rows(batch, used, sent.value, 8)
+            yield _seed_rows(batch, used, sent.value)
 
     rows = docs.selectExpr(f"`{id_column}` AS id", f"`{text_column}` AS text")
     hits = rows.mapInArrow(document_seeds, types.format(rows.schema["id"].dataType.simpleString()))

@@ -133,6 +133,16 @@ def test_every_passage_of_an_item_is_found(spark):
                                         spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
     assert {(r.doc_id, r.item_id) for r in out.collect()} == {(i, i % 20) for i in range(300)}
 
+
+def test_an_item_inside_the_overlap_with_another_is_found(spark):
+    draw = random.Random(13)
+    long = sentence(draw, 60)
+    inner = f"{sentence(draw, 20)} {' '.join(long.split()[17:30])} {sentence(draw, 20)}"
+    out = decontamination.find_overlaps(spark.createDataFrame([(1, long)], "doc_id long, text string"),
+                                        spark.createDataFrame([(1, long), (2, inner)], "item_id long, text string"))
+    assert {(r.item_id, r.first_word, r.last_word) for r in out.collect()} == {(1, 0, 59), (2, 17, 29)}
+
+
 # --- neighbours ---
 
 def exact_neighbours(rows, k):
