@@ -18,6 +18,12 @@ WORD_BYTES = np.arange(256, dtype=np.uint8)
 WORD_BYTES[0x41:0x5B] += 32
 WORD_BYTES[[*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]] = 0
 
+# The same for tokens, which only white space separates; 0xFF, which UTF-8 never uses, stands for a zero byte.
+TOKEN_BYTES = np.arange(256, dtype=np.uint8)
+TOKEN_BYTES[0x41:0x5B] += 32
+TOKEN_BYTES[0] = 0xFF
+TOKEN_BYTES[[*range(0x09, 0x0E), 0x20]] = 0
+
 # Odd base of the polynomial word hash and its inverse modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -96,14 +102,16 @@ class Words:
         return np.repeat(np.arange(len(self.rows) - 1), np.diff(self.rows))
 
 
-def words_of(column: pa.Array, breaks: int | None = None) -> Words:
+def words_of(column: pa.Array, breaks: int | None = None, alphabet: np.ndarray = WORD_BYTES) -> Words:
     """All words of a string column.
 
+    ``alphabet`` maps each byte to the one it counts as, or to 0 between words.
+
     ``breaks`` names a byte that also bounds rows (a line feed gives one row
     per line); rows are then the pieces between breaks, in order.
     """
     data, at = text_buffer(column)
-    low = WORD_BYTES[data]
+    low = alphabet[data]
     if breaks is not None:
         at = np.union1d(at, np.flatnonzero(data == breaks) + 1)
     inside = low != 0
