@@ -150,7 +150,7 @@ def _search(docs: DataFrame, queries: pa.Table, k: int) -> DataFrame:
                 return pa.RecordBatch.from_arrays([items.take(pa.array(which)), ids.take(by_id.take(pa.array(document))),
                                                    pa.array(score)], names=["item", "id", "score"])
 
-            for batch in slices(batches):
+            for batch in slices(batches) if len(items) else ():
                 held.append((batch.column("id"), *postings_of(batch.column("text"), terms)))
                 postings += len(held[-1][2]) + batch.num_rows
                 if postings > POSTINGS:
