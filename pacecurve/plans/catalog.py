@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pacecurve.plans import checks, counts, labels, matching, progress, published, report
+from pacecurve.plans import checks, counts, epidemic, labels, matching, progress, published, report
 
 JOBS = {
     # progress feed
@@ -20,6 +20,8 @@ JOBS = {
     "dose_gap_latest": progress.dose_gap_latest,
     "coverage_milestones": progress.coverage_milestones,
     "vaccine_product_usage": progress.vaccine_product_usage,
+    "pace_phases": progress.pace_phases,
+    "weeks_to_target_range": progress.weeks_to_target_range,
     # count feeds
     "wide_header_dates": counts.wide_header_dates,
     "wide_to_long": counts.wide_to_long,
@@ -42,6 +44,11 @@ JOBS = {
     "country_daily_new_cases": counts.country_daily_new_cases,
     "seven_day_average_cases": counts.seven_day_average_cases,
     "province_case_share": counts.province_case_share,
+    # repaired totals
+    "repaired_totals": epidemic.repaired_totals,
+    "death_lag": epidemic.death_lag,
+    "weekly_incidence": epidemic.weekly_incidence,
+    "similar_curves": epidemic.similar_curves,
     # labels
     "entity_labels": labels.entity_labels,
     "translated_labels": labels.translated_labels,
@@ -53,6 +60,7 @@ JOBS = {
     # name matching
     "matched_entities": matching.matched_entities,
     "unmatched_entities": matching.unmatched_entities,
+    "name_suggestions": matching.name_suggestions,
     "feed_only_countries": matching.feed_only_countries,
     "locations_without_progress": matching.locations_without_progress,
     "feed_row_alignment": matching.feed_row_alignment,

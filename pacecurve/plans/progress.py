@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pacecurve.functions.numbers import is_finite, round_half_even
 from pacecurve.operators import pace as P
+from pacecurve.operators import phases
 from pacecurve.operators.matching import enrich
 from pacecurve.operators.ranking import competition_rank
 from pacecurve.plans import inputs as I
@@ -76,6 +77,21 @@ def forecast_accuracy(spark: SparkSession, data_dir: str, weeks: int = 4) -> Dat
         F.count("*").alias("comparisons"), F.avg(error).alias("mean_error"), F.avg(F.abs(error)).alias("mean_abs_error"))
 
 
+def pace_phases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each entity's campaign split into phases of steady first-dose pace."""
+    daily = P.distinct_days(I.progress(spark, data_dir), ["location"], "date", I.FIRST)
+    return phases.pace_phases(daily, "location", "date", I.FIRST)
+
+
+def weeks_to_target_range(spark: SparkSession, data_dir: str, days: int = 29) -> DataFrame:
+    """A likely range for each entity's weekly pace, and for the weeks left to 100 at such paces."""
+    newest = P.latest_n(I.progress(spark, data_dir), ["location"], "date", I.FIRST, n=days).drop("rank")
+    left = lambda rate: F.when(F.col(rate) > 1e-6, (F.lit(DEFAULT_RULES.target) - F.col(I.FIRST)) / F.col(rate))
+    return phases.rate_range(newest, "location", "date", I.FIRST).select(
+        "location", "date", F.col(I.FIRST).alias("first_pct"), "low_rate", "high_rate",
+        left("high_rate").alias("fewest_weeks"), left("low_rate").alias("most_weeks"))
+
+
 def stalled_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entities without a usable forecast: one observation, or no movement."""
     pace = pace_first(spark, data_dir)

@@ -64,15 +64,16 @@ def published_counts(published: DataFrame, entities: DataFrame, rules: ReportRul
     """Long (entity, series, date, cumulative) rows of the published count files.
 
     Lines of other countries than ``entities`` go before the day columns are
-    turned into rows, and copies of a province's line count once.
+    turned into rows.  Copies of a province's line, which name the country alike,
+    count once; lines under another spelling of its name are added.
     """
     parts = []
     for series, feed in COUNT_FEEDS.items():
         rows = file_lines(published, feed).select(
-            cell_of("Province/State").alias("province"),
+            cell_of("Province/State").alias("province"), cell_of("Country/Region").alias("country"),
             replace_all(cell_of("Country/Region"), rules.feed_rewrites).alias("entity"),
             F.arrays_zip("names", "cells").alias("days"))
-        rows = rows.join(entities, rows["entity"] == entities["location"], "left_semi").dropDuplicates(["province", "entity"])
+        rows = rows.join(entities, rows["entity"] == entities["location"], "left_semi").dropDuplicates(["province", "country"])
         parts.append(rows.select("entity", F.lit(series).alias("series"), F.inline("days"))
                      .select("entity", "series", header_date(F.col("names"), DAY_HEADER).alias("date"),
                              read_cell(F.col("cells"), "bigint").alias("cumulative"))

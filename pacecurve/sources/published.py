@@ -29,11 +29,12 @@ READABLE = {
 def split_fields(line: Column, sep: str = ",") -> Column:
     """The trimmed fields of a CSV line; a field in double quotes may hold the separator.
 
-    Each field is matched together with the separator before it, so the work
+    Each field is matched together with the separator before it, and quoted
+    text is never gone back on, so a field may be of any length and the work
     grows with the line's length alone.
     """
-    quoted = r' *"(?:[^"]|"")*" *'
-    fields = F.regexp_extract_all(F.concat(F.lit(sep), line), F.lit(f"{sep}({quoted}|[^{sep}]*)"), F.lit(1))
+    quoted = r' *"[^"]*+(?:""[^"]*+)*+" *'
+    fields = F.regexp_extract_all(F.concat(F.lit(sep), line), F.lit(f"{sep}({quoted}|[^{sep}]*+)"), F.lit(1))
 
     def clean(field: Column) -> Column:
         text = F.btrim(field, F.lit(" "))

@@ -104,17 +104,18 @@ def unpivot_days(wide: DataFrame, ids: Mapping[str, Column], days: list,
 
 def long_counts(spark: SparkSession, feeds: Mapping[str, DataFrame],
                 ids: Mapping[str, Column] | None = None, value: str = "cumulative",
-                id_columns: Iterable[str] = ID_COLUMNS) -> DataFrame:
+                id_columns: Iterable[str] = ID_COLUMNS, pattern: str = HEADER_PATTERN) -> DataFrame:
     """Stack several wide feeds into one long table with a ``series`` tag.
 
     ``feeds`` maps a series name to its wide DataFrame.  ``ids`` maps output
     names to expressions over a feed row; the default keeps province and
     country.  Each feed is unpivoted before the union, so every branch keeps
-    its own pushed-down scan.
+    its own pushed-down scan.  ``pattern`` finds the date in a day
+    column's header.
     """
     parts = []
     for series, wide in feeds.items():
-        days, _ = day_columns(spark, wide, id_columns)
+        days, _ = day_columns(spark, wide, id_columns, pattern)
         cols = dict(ids) if ids else {"province": F.col("province_state"),
                                       "country": F.col("country_region")}
         cols = {"series": F.lit(series), **cols}

@@ -11,6 +11,8 @@ from pacecurve.plans.merge import merge_snapshot
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "CartesianProduct",
              "BroadcastNestedLoopJoin")
+# Jobs that solve a small problem per series with numpy; all others run without Python.
+NUMPY_JOBS = {"repaired_totals", "death_lag", "weekly_incidence", "similar_curves", "pace_phases", "weeks_to_target_range"}
 
 
 def plan_of(df) -> str:
@@ -22,6 +24,7 @@ def test_batch_jobs_stay_in_the_jvm(spark, sf_dir, name):
     plan = plan_of(JOBS[name](spark, sf_dir))
     for node in FORBIDDEN:
         assert node not in plan
+    assert name in NUMPY_JOBS or "InArrow" not in plan
 
 
 def test_curves_shuffle_once_after_the_rollup(spark, sf_dir):

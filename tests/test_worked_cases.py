@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from pacecurve.plans import checks, counts, progress, published, report
 from pacecurve.session import fresh_dir
-from pacecurve.sources.wide import day_columns
+from pacecurve.sources.published import split_fields
+from pacecurve.sources.wide import day_columns, long_counts
 
 D = lambda day, month=3: date(2020, month, day)
 SHARES = "people_vaccinated_per_hundred double, people_fully_vaccinated_per_hundred double, total_boosters_per_hundred double"
@@ -138,6 +139,21 @@ def test_published_lines_are_typed_by_header(publication):
                             ("A", None, day(2), None, 7.0, None), ("A", None, day(2), None, 7.0, None)], key=str)
 
 
+def test_quoted_fields_may_be_of_any_length(spark):
+    """A made-up note of a megabyte, with quotes and commas in it."""
+    note = 'a ""b"", ' * 120_000
+    line = spark.createDataFrame([(f'A,"{note}",5,"x""y"',)], "line string")
+    assert line.select(split_fields(F.col("line"))).first()[0] == ["A", note.replace('""', '"'), "5", 'x"y']
+
+
+def test_provinces_under_both_spellings_of_a_country_are_added(spark):
+    """Made-up lines: a copy under one spelling counts once, the other spelling's line is another one."""
+    content = "Province/State,Country/Region,Lat,Long,1/22/20\nNA,UV,,,5\nNA,UV,,,5\nNA,United Veranthia,,,7\n"
+    files = spark.createDataFrame([("c", "confirmed", content)], "file string, feed string, content string")
+    entities = spark.createDataFrame([("United Veranthia",)], "location string")
+    assert sorted(r["cumulative"] for r in published.published_counts(files, entities).collect()) == [5, 7]
+
+
 def test_unreadable_cells_have_their_place(publication):
     assert rows(published.all_unreadable_cells(publication)) == [
         ("a.csv", 3, "date", "2021-02-30"), ("a.csv", 3, "people_vaccinated", "1,204"),
@@ -183,6 +199,12 @@ def test_stored_report_keeps_the_chosen_order(spark, sf_dir, column):
     assert len(values) > 2 and values == sorted(values, reverse=True)
 
 
+def test_counts_of_a_feed_with_headers_as_published(spark):
+    feed = spark.createDataFrame([("p", "A", 1, 2)], "province_state string, country_region string, `1/23/20` long, `1/22/20` long")
+    assert rows(long_counts(spark, {"cases": feed}, pattern=published.DAY_HEADER)) == [
+        ("cases", "p", "A", date(2020, 1, 22), 2), ("cases", "p", "A", date(2020, 1, 23), 1)]
+
+
 def test_day_columns_of_another_naming(spark):
     feed = spark.createDataFrame([("p", "A", 1, 2)], "`Province/State` string, `Country/Region` string, `1/23/20` long, `1/22/20` long")
     days, rejected = day_columns(spark, feed, ["Province/State", "Country/Region"], published.DAY_HEADER)
