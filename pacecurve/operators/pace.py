@@ -76,17 +76,17 @@ def pace_to_target(df: DataFrame, keys: Sequence[str], date: str, value: str,
 
 def pace_history(df: DataFrame, keys: Sequence[str], date: str, value: str,
                  last_n: int = 7, target: float = 100.0, period: int = 7,
-                 out_value: str | None = None) -> DataFrame:
+                 out_value: str | None = None, carry: Sequence[str] = ()) -> DataFrame:
     """The forecast as it stood on every observed day, from data up to that day.
 
     Copies are collapsed first with a map-side-combined aggregate, so a hot
     entity-day cannot inflate one window partition; a sliding frame of
     ``last_n`` rows then gives each day's newest and oldest values.
     """
-    daily = distinct_days(df, keys, date, value)
+    daily = distinct_days(df, keys, date, value, carry)
     w = Window.partitionBy(*keys).orderBy(date).rowsBetween(-(last_n - 1), 0)
     n = F.count(F.lit(1)).over(w)
     oldest = F.first(value).over(w)
     weekly, weeks = _forecast(F.col(value), oldest, n, target, period)
-    return daily.select(*keys, date, F.col(value).alias(out_value or value),
+    return daily.select(*keys, *carry, date, F.col(value).alias(out_value or value),
                         weekly.alias("weekly_rate"), weeks.alias("weeks_to_target"))

@@ -42,13 +42,11 @@ def rollup_with_total(long_df: DataFrame, entity: str = "entity", series: str =
                       label: str = "World") -> DataFrame:
     """Entity totals and the total entity in one aggregate over grouping sets.
 
-    The total of a day is the sum of all kept cells, which equals the sum of
-    the entity totals, so both come from one scan: each cell is counted in
-    its (entity, series, date) set and in its (series, date) set, combined
-    map-side, with one shuffle for both.
+    Provinces are added up first, so that only the few entity-days that are
+    left count twice: in their (entity, series, date) set and in their
+    (series, date) set.
     """
-    kept = long_df.where(F.col(value).isNotNull() & (F.col(value) != 0))
-    agg = kept.groupingSets([[entity, series, date], [series, date]], entity, series, date) \
+    agg = rollup_series(long_df, entity, series, date, value).groupingSets([[entity, series, date], [series, date]], entity, series, date) \
         .agg(F.sum(value).alias(value), F.grouping(entity).alias("_total"))
     name = F.when(F.col("_total") == 1, F.lit(label)).otherwise(F.col(entity))
     return agg.select(name.alias(entity), series, date, value)

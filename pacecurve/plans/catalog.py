@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pacecurve.plans import checks, counts, epidemic, labels, matching, progress, published, report
+from pacecurve.plans import checks, counts, editions, epidemic, labels, matching, progress, published, report
 
 JOBS = {
     # progress feed
@@ -83,9 +83,11 @@ JOBS = {
     "report_sort_positions": report.report_sort_positions,
     "forecast_accuracy": progress.forecast_accuracy,
     "death_ratio_by_coverage": counts.death_ratio_by_coverage,
+    "report_editions": editions.report_editions,
     # published CSV files
     "csv_feed_scan": published.csv_feed_scan,
     "published_unreadable_cells": published.published_unreadable_cells,
     "published_feeds_report": published.published_feeds_report,
     "publication_changes": published.publication_changes,
+    "pace_history_changes": published.pace_history_changes,
 }

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pacecurve.functions.dates import header_date
 from pacecurve.functions.text import replace_all
 from pacecurve.plans import inputs as I
+from pacecurve.plans.editions import history_changes
 from pacecurve.plans.progress import first_dose_pace
 from pacecurve.plans.report import build_report
 from pacecurve.plans.rules import DEFAULT_RULES, ReportRules
@@ -125,3 +126,9 @@ def publication_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     same = F.col("old_first").eqNullSafe(F.col("new_first")) & F.col("old_full").eqNullSafe(F.col("new_full"))
     change = (F.when(F.col("in_old") == 0, "added").when(F.col("in_new") == 0, "withdrawn").when(~same, "revised"))
     return days.select("location", "date", change.alias("change"), *values).where("change IS NOT NULL")
+
+
+def pace_history_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Past paces that a publication changes in hindsight: days added, withdrawn or revised."""
+    new = csv_feed_scan(spark, data_dir).where("location IS NOT NULL AND date IS NOT NULL")
+    return history_changes(I.progress(spark, data_dir), new)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,16 +27,19 @@ REPORT_COLUMNS = ("label", "updated", "first_pct", "weekly_rate", "weeks_to_targ
 
 def build_report(pace: DataFrame, curves: DataFrame, codes: DataFrame, dictionary: DataFrame,
                  rules: ReportRules = DEFAULT_RULES, share: str = "first_pct",
-                 sort_by: str | None = None) -> DataFrame:
+                 sort_by: str | None = None, kept: Sequence[str] = ()) -> DataFrame:
     """Compose forecasts, curves and labels into the published, sorted rows.
 
     ``pace`` is one row per entity (a forecast whose coverage column is
     ``share``), ``curves`` one row per entity with ``cases`` and ``deaths``
     arrays.  Rows come with the largest value of ``sort_by`` first (by default
     the coverage; or ``weekly_rate`` or ``weeks_to_target``), then by label.
+    Columns of ``pace`` that are ``kept`` come first; those that the curves have
+    too must match.
     """
-    c = curves.select(F.col("entity").alias("_entity"), "cases", "deaths")
-    rows = pace.join(c, pace["location"] == c["_entity"], "left").drop("_entity")
+    shared = [k for k in kept if k in curves.columns]
+    c = curves.select(F.col("entity").alias("location"), *shared, "cases", "deaths")
+    rows = pace.join(c, ["location", *shared], "left")
     rows = label_entities(rows, codes, overrides=rules.label_overrides)
     rows = keep_reportable(rows, finite=["weekly_rate", "weeks_to_target"],
                            exclude={"label": rules.excluded_labels})
@@ -42,7 +47,7 @@ def build_report(pace: DataFrame, curves: DataFrame, codes: DataFrame, dictionar
     rows = keep_reportable(rows, not_null=["label"], exclude={"label": rules.dropped_labels})
     rows = translate(rows, "label", dictionary)
     out = rows.select(
-        "label",
+        *kept, "label",
         day_month_text(F.col("date"), rules.month_language).alias("updated"),
         round_half_even(F.col(share), 2).alias(share),
         "weekly_rate",
