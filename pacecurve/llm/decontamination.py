@@ -20,8 +20,9 @@ from pacecurve.llm.hash_filter import hash_filter, may_hold
 from pacecurve.llm.words import Words, mix, slices, words_of
 from pacecurve.sources.tables import read_table
 
-# Windows of 11 words; 0 marks an ignored one.  Each inner word is ignored by one of the masks.
-MASKS = ("11011011011", "10110110101", "11101101111")
+# Windows of 11 words; 0 marks an ignored one.  Whichever fifth of an overlap's words is substituted,
+# in some window all words that one of these masks keeps are equal; an enumeration of all cases shows it.
+MASKS = ("11001010011", "11010001011", "10000111101", "11100100011")
 SPAN = 11
 AROUND = 16  # words compared before and after a window
 WIDTH = AROUND + SPAN + AROUND
@@ -77,22 +78,23 @@ def _seed_rows(batch: pa.RecordBatch, masks: list[str], bitmap: np.ndarray | Non
          pa.array(at - words.rows[row_of[at]]), lists], names=["id", "hash", "at", "around"])
 
 
-def agreement(one: np.ndarray, two: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Equal words, first and last place of the overlap through each pair of windows.
+def best_stretch(one: np.ndarray, two: np.ndarray, min_share: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The stretch through each pair of windows with the most equal words, of those where they make up ``min_share``.
 
-    From the window, the overlap grows to both sides up to the last equal word
-    before two words in a row differ.
+    Returns the number of equal words and the stretch's first and last place.
     """
     same = (one == two) & (one != NONE)
-    first, last = np.full(len(one), AROUND), np.full(len(one), AROUND + SPAN - 1)
-    for step, edge, places in ((-1, first, range(AROUND - 1, -1, -1)), (1, last, range(AROUND + SPAN, WIDTH))):
-        gap = np.zeros(len(one), np.int64)
-        for p in places:
-            gap = np.where(same[:, p], np.where(gap < 2, 0, gap), gap + 1)
-            edge[same[:, p] & (gap == 0)] = p
-    place = np.arange(WIDTH)
-    within = (place >= first[:, None]) & (place <= last[:, None])
-    return (same & within).sum(1), first, last
+    equal = np.concatenate([np.zeros((len(one), 1), np.int64), same.cumsum(1)], 1)
+    places = np.arange(AROUND + SPAN - 1, WIDTH)
+    most, first, last = np.zeros(len(one), np.int64), np.full(len(one), AROUND), np.full(len(one), AROUND + SPAN - 1)
+    for a in range(AROUND, -1, -1):
+        count = equal[:, places + 1] - equal[:, a:a + 1]
+        count[~(same[:, places] & same[:, a:a + 1]) | (count < min_share * (places + 1 - a) - 1e-9)] = 0
+        end = count.argmax(1)
+        found = count[np.arange(len(one)), end]
+        better = found > most
+        most, first, last = np.where(better, found, most), np.where(better, a, first), np.where(better, places[end], last)
+    return most, first, last
 
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -137,11 +139,12 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_i
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             one, two = (batch.column(c).flatten().to_numpy().reshape(-1, WIDTH).view(np.uint64) for c in ("around", "there"))
-            equal, first, last = agreement(one, two)
+            equal, first, last = best_stretch(one, two, min_share)
             whole = np.minimum(min_words, (two != NONE).sum(1))
-            last = np.where(whole < SPAN, np.minimum(last, AROUND + whole - 1), last)
+            short = whole < SPAN  # all words of such an item are in the seed
+            equal, first, last = np.where(short, whole, equal), np.where(short, AROUND, first), np.where(short, AROUND + whole - 1, last)
             share = equal / (last - first + 1)
-            good = pa.array((equal >= whole) & (share >= min_share))
+            good = pa.array(equal >= whole)
             at = batch.column("at").to_numpy() - AROUND
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("item"), pa.array(at + first), pa.array(at + last), pa.array(share)],

@@ -28,6 +28,7 @@ from pacecurve.sources.tables import read_table
 
 FIELDS = 4  # one word in so many may differ
 REGIONS = 48  # at most so many regions a line
+FILTER_BITS = 28  # of the filters that say which regions recur (32 MB)
 BLOCK = 1024  # lines on each side of one comparison
 GROUP_BYTES = 16 << 20  # words that one call compares, about
 VARIABLE = np.uint64(0x5851F42D4C957F2D)  # stands for any word that holds a digit
@@ -129,7 +130,7 @@ def _similar_lines(lines: DataFrame, min_words: int, min_documents: int) -> Data
                 data, at = text_buffer(batch.column("words"))
                 _, line, region = hashes_of(data.view(np.uint32).astype(np.uint64), at // 4, min_words)
                 if sent is not None:
-                    on = may_hold(sent.value, region)
+                    on = may_hold(sent.value, region, probes=2)
                     line, region = line[on], region[on]
                 taken = pa.array(line)
                 columns = ["hash", "ids", "words"] if sent is not None else ["hash", "ids"]
@@ -144,7 +145,7 @@ def _similar_lines(lines: DataFrame, min_words: int, min_documents: int) -> Data
      .where("n > 1 AND a < b").groupBy("members", "n").agg(F.min("region").alias("region"))
      .select("region", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")).write.parquet(stored))
     shared = spark.read.parquet(stored)
-    sent = spark.sparkContext.broadcast(hash_filter(shared, "region"))
+    sent = spark.sparkContext.broadcast(hash_filter(shared, "region", FILTER_BITS, probes=2))
     # stored apart, so that Spark sees how few they are and needn't shuffle the words to find them
     stored = fresh_dir(spark, "large-regions")
     shared.where("blocks > 1").write.parquet(stored)
@@ -211,13 +212,14 @@ def drop_recurring_lines(docs: DataFrame, id_column: str = "doc_id", text_column
     stored = fresh_dir(spark, "recurring-regions")
     (rows.mapInArrow(all_regions, f"id {id_type}, hash long").groupBy("hash").agg(F.min("id").alias("a"), F.max("id").alias("b"))
      .where("a < b").select("hash").write.parquet(stored))
-    regions = spark.sparkContext.broadcast(hash_filter(spark.read.parquet(stored)))
+    # a line has many regions, so a filter that lets one in a hundred pass wrongly would let most lines pass
+    regions = spark.sparkContext.broadcast(hash_filter(spark.read.parquet(stored), bits=FILTER_BITS, probes=2))
 
     def likely_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             row, _, words, at = lines_of(batch.column("text"), min_words)
             whole, line, region = hashes_of(words, at, min_words)
-            chosen = np.unique(line[may_hold(regions.value, region)])
+            chosen = np.unique(line[may_hold(regions.value, region, probes=2)])
             n = np.diff(at)
             size = np.where(n >= min_words, n, 0)[chosen]  # short lines aren't compared word by word
             ends = np.concatenate([[0], np.cumsum(size)])

@@ -134,6 +134,35 @@ def test_every_passage_of_an_item_is_found(spark):
     assert {(r.doc_id, r.item_id) for r in out.collect()} == {(i, i % 20) for i in range(300)}
 
 
+def test_overlaps_with_any_fifth_of_words_substituted_equal_brute_force(spark):
+    draw = random.Random(21)
+    items = [sentence(draw, draw.choice([11, 12, 18, 40])).split() for _ in range(12)]
+    docs = []
+    for i in range(500):
+        item = draw.choice(items)
+        size = min(len(item), draw.randint(13, 25))
+        start = draw.randint(0, len(item) - size)
+        part = item[start:start + size]
+        for place in draw.sample(range(size), int(size * draw.choice([0, 0.1, 0.2, 0.2, 0.2, 0.3]))):
+            part[place] = sentence(draw, 1)
+        docs.append(sentence(draw, draw.randint(0, 12)).split() + part + sentence(draw, draw.randint(0, 12)).split())
+
+    def overlap(doc, item):
+        """Whether some stretch has 13 equal words, or all of a shorter item, that make up 80% of it."""
+        for shift in range(-len(item) + 1, len(doc)):
+            same = [0, *np.cumsum([0 <= i + shift < len(doc) and doc[i + shift] == w for i, w in enumerate(item)])]
+            for a in range(len(item)):
+                for b in range(a + min(13, len(item)), len(item) + 1):
+                    if same[b] - same[a] >= max(min(13, len(item)), 0.8 * (b - a)):
+                        return True
+        return False
+
+    out = decontamination.find_overlaps(spark.createDataFrame([(i, " ".join(d)) for i, d in enumerate(docs)], "doc_id long, text string"),
+                                        spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string"))
+    want = {(i, j) for i, d in enumerate(docs) for j, x in enumerate(items) if set(d) & set(x) and overlap(d, x)}
+    assert len(want) > 200 and {(r.doc_id, r.item_id) for r in out.collect()} == want
+
+
 def test_an_item_inside_the_overlap_with_another_is_found(spark):
     draw = random.Random(13)
     long = sentence(draw, 60)
