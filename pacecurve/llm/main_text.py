@@ -3,9 +3,13 @@
 All text with the same path of tags from the root is judged together.  Each
 path's text length and punctuation per node make its ratio; ratios are
 smoothed over the container that the path stands in, fused with it, and
-compared with the page's best.  Paths above the threshold are content.  Regions
-that name themselves as something else (menus, forms, adverts, comments and
-so on, by tag, class, id or role) never compete.
+compared with the page's best.  Paths above the threshold are content, and so is
+all else in the container that holds most of it, such as table cells.
+
+Elements that never hold an article (menus, forms, footers) don't compete.  A
+class, id or role that sounds like something else lowers the ratios inside, but
+only where the region holds a small part of the page: ``with-sidebar`` around
+the whole article means nothing.
 """
 
 from __future__ import annotations
@@ -25,7 +29,9 @@ from pacecurve.sources.tables import read_table
 TAG = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|$)|<[!?][^>]*(?:>|$)",
                  re.S)
 ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-HIDDEN = re.compile(r"""\bhidden\b(?!\s*=\s*["']?until)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
+HIDDEN = re.compile(r"""aria-hidden\s*=\s*["']?true|style\s*=\s*["'][^"']*display\s*:\s*none""", re.I)
+SWITCH = re.compile(r"(?<![\w-])hidden(?![\w-])(?!\s*=\s*until)", re.I)
+QUOTED = re.compile(r"""(?<!hidden)\s*=\s*(?:"[^"]*"|'[^']*')|["']""", re.I)
 TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 PUNCTUATION = re.compile(r"[.,;:!?…。、]")
 
@@ -46,48 +52,63 @@ CONTAINERS = {"html", "body", "main", "article", "section", "div", "td"}
 # A new element of the first kind ends an open one of the second kind.
 ENDS = {**dict.fromkeys(BLOCKS - {"li", "td", "th", "tr", "dd", "dt"}, {"p"}), "li": {"li", "p"}, "tr": {"tr", "td", "th", "p"},
         "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "dd": {"dd", "dt", "p"}, "dt": {"dd", "dt", "p"}}
-# Words in a class, id or role that mark a region as something else.
-ASIDE_WORDS = {"ad", "ads", "adv", "advert", "adverts", "advertisement", "advertising", "banner", "sponsor", "sponsored",
-               "promo", "promotion", "sidebar", "side", "aside", "cookie", "cookies", "consent", "gdpr", "notice",
-               "notification", "alert", "popup", "modal", "overlay", "comment", "comments", "disqus", "reply", "replies",
-               "respond", "share", "sharing", "social", "newsletter", "subscribe", "subscription", "signup", "login",
-               "menu", "nav", "navbar", "navigation", "breadcrumb", "breadcrumbs", "pagination", "footer", "masthead",
-               "topbar", "toolbar", "related", "recommended", "widget", "search", "complementary", "contentinfo"}
+# Words in a class, id or role that make a region sound like something else, by the share of the page's content
+# from which on they mean nothing.
+ASIDE_WORDS = {
+    **dict.fromkeys(["comment", "comments", "disqus", "reply", "replies", "respond"], 1.0),
+    **dict.fromkeys(["ad", "ads", "adv", "advert", "adverts", "advertisement", "advertising", "banner", "sponsor", "sponsored",
+                     "promo", "promotion", "sidebar", "aside", "cookie", "cookies", "consent", "gdpr", "popup", "modal",
+                     "newsletter", "subscribe", "subscription", "signup", "login", "menu", "nav", "navbar", "navigation",
+                     "breadcrumb", "breadcrumbs", "pagination", "footer", "masthead", "topbar", "toolbar", "related",
+                     "recommended", "complementary", "contentinfo"], 0.9),
+    **dict.fromkeys(["side", "notice", "notification", "alert", "overlay", "share", "sharing", "social", "widget", "search"], 0.15)}
+LOWERED = 0.03  # what is left of a ratio in such a region
+FEW_BLOCKS = 3  # a region with fewer blocks than this needs to hold nine tenths for its names to mean nothing
 
 
 class _Node:
-    __slots__ = ("tag", "path", "aside", "container")
+    """An open element: its path, the paths of containers around it, and the regions it stands in.
+
+    ``regions`` are the numbers of the containers around it, ``marks`` those of
+    regions that sound like something else, with the share at which they don't.
+    """
+
+    __slots__ = ("tag", "path", "aside", "container", "regions", "marks")
 
-    def __init__(self, tag: str, path: str, aside: bool, container: str):
-        self.tag, self.path, self.aside, self.container = tag, path, aside, container
+    def __init__(self, tag: str, path: str, aside: bool, container: str, regions: tuple = (), marks: tuple = ()):
+        self.tag, self.path, self.aside, self.container, self.regions, self.marks = tag, path, aside, container, regions, marks
 
 
 def _is_aside(tag: str, attributes: str, parents: list[_Node]) -> bool:
+    """Whether an element can't hold the article, or isn't shown."""
     if tag in ASIDE or tag == "header" and not any(n.tag in ("article", "main") for n in parents):
         return True
-    if not attributes or tag in ("html", "body", "article", "main"):
-        return False
+    return bool(attributes) and tag not in ("html", "body", "article", "main") and (
+        bool(HIDDEN.search(attributes)) or bool(SWITCH.search(QUOTED.sub("", attributes))))
+
+
+def _sounds_aside(attributes: str) -> float:
+    """The share of a page up to which a region's names speak against it; 0 if they don't."""
     names = " ".join(next(filter(None, m.groups()), "") for m in ATTRIBUTE.finditer(attributes))
-    return any(w.lower() in ASIDE_WORDS for w in TOKEN.findall(names)) or bool(HIDDEN.search(attributes))
+    return max((ASIDE_WORDS.get(w.lower(), 0) for w in TOKEN.findall(names)), default=0)
 
 
-def text_blocks(html: str) -> list[tuple[str, str, str]]:
-    """The page's blocks of text in order: path, container's path and text.
+def text_blocks(html: str) -> list[tuple[_Node, str]]:
+    """The page's blocks of text in order, each with the element that it stands in.
 
-    Regions marked as something else are left out.  End tags that are missing
-    are implied as browsers do; character references are decoded and white
-    space becomes single spaces.
+    Elements that can't hold the article are left out.  End tags that are
+    missing are implied as browsers do; character references are decoded and
+    white space becomes single spaces.
     """
     stack = [_Node("", "", False, "")]
-    found: list[tuple[str, str, str]] = []
+    found: list[tuple[_Node, str]] = []
     running: list[str] = []
 
     def flush() -> None:
         text = " ".join(unescape("".join(running)).split())
         running.clear()
         if text:
-            node = next(n for n in reversed(stack) if n.tag in BLOCKS or not n.tag)
-            found.append((node.path, node.container, text))
+            found.append((next(n for n in reversed(stack) if n.tag in BLOCKS or not n.tag), text))
 
     at, end = 0, len(html)
     while at < end:
@@ -129,7 +150,10 @@ def text_blocks(html: str) -> list[tuple[str, str, str]]:
         path = f"{parent.path}/{name}" if name in BLOCKS else parent.path
         if name in CONTAINERS and (kind := ATTRIBUTE.search(tag[3])):
             path += "." + next(filter(None, kind.groups()), "")
-        stack.append(_Node(name, path, aside, path if name in CONTAINERS else parent.container))
+        against = _sounds_aside(tag[3]) if tag[3] and name not in ("html", "body", "article", "main") else 0
+        stack.append(_Node(name, path, aside, path if name in CONTAINERS else parent.container,
+                           (*parent.regions, (at, name)) if name in CONTAINERS else parent.regions,
+                           (*parent.marks, (at, against)) if against else parent.marks))
     flush()
     return found
 
@@ -145,11 +169,12 @@ def main_text(html: str | None, threshold: float = 0.25) -> str:
     marks: dict[str, int] = {}
     nodes: dict[str, int] = {}
     inside: dict[str, str] = {}
-    for path, container, text in blocks:
+    for node, text in blocks:
+        path = node.path
         length[path] = length.get(path, 0) + len(text)
         marks[path] = marks.get(path, 0) + len(PUNCTUATION.findall(text))
         nodes[path] = nodes.get(path, 0) + 1
-        inside[path] = container
+        inside[path] = node.container
     ratio = {p: log1p(length[p] / nodes[p]) * (1 + log1p(marks[p] / nodes[p])) for p in length}
     weighted: dict[str, float] = {}
     weight: dict[str, int] = {}
@@ -162,9 +187,30 @@ def main_text(html: str | None, threshold: float = 0.25) -> str:
         for outer in smooth:
             if outer.rpartition("/")[2].partition(".")[0] in ("article", "main", "section") and c.startswith(outer + "/"):
                 smooth[outer] = max(smooth[outer], smooth[c])
-    fused = {p: (ratio[p] + smooth[inside[p]]) / 2 for p in length}
-    least = threshold * max(fused.values(), default=0.0)
-    return "\n".join(text for path, _, text in blocks if fused[path] >= least)
+
+    # names count against a region only if it holds a small part of the page
+    held: dict[tuple, list[float]] = {}
+    for node, text in blocks:
+        for mark in node.marks:
+            held.setdefault(mark, []).append(len(text) * ratio[node.path])
+    whole = sum(weighted.values())
+    named = {mark for mark, parts in held.items() if sum(parts) < (mark[1] if len(parts) >= FEW_BLOCKS else max(mark[1], 0.9)) * whole}
+    fused = [(ratio[n.path] + smooth[n.container]) / 2 * (LOWERED if named.intersection(n.marks) else 1) for n, _ in blocks]
+    least = threshold * max(fused, default=0.0)
+    chosen = [f >= least for f in fused]
+
+    # the innermost container with most of the content, or the article around it, is content altogether
+    size: dict[tuple, int] = {}
+    for (node, text), on in zip(blocks, chosen):
+        for region in node.regions if on else ():
+            size[region] = size.get(region, 0) + len(text)
+    most = [r for r in size if 3 * size[r] >= 2 * sum(len(t) for (_, t), on in zip(blocks, chosen) if on)]
+    article = max(most, default=None)
+    around = next((n.regions for n, _ in blocks if article in n.regions), ())
+    article = next((r for r in around if r[1] in ("article", "main") and r in most), article)
+    if article and article[1] not in ("html", "body"):
+        chosen = [on or article in n.regions and not named.intersection(n.marks) for (n, _), on in zip(blocks, chosen)]
+    return "\n".join(text for (_, text), on in zip(blocks, chosen) if on)
 
 
 def extract_main_text(pages: DataFrame, html_column: str = "html", output_column: str = "text",

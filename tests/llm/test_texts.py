@@ -62,6 +62,36 @@ def test_link_lists_lose_against_prose():
     assert main_text.main_text(html, threshold=0.4).startswith("Long prose") and "one" not in main_text.main_text(html, 0.4)
 
 
+PROSE = "".join(f"<p>Paragraph {i} of the article, with commas, and a full stop at its end.</p>" for i in range(6))
+PLAIN = "\n".join(f"Paragraph {i} of the article, with commas, and a full stop at its end." for i in range(6))
+
+
+@pytest.mark.parametrize("wrapper", ['class="content with-sidebar"', 'class="overflow-hidden"', 'id=page-nav-layout', 'class="ad-free"'])
+def test_names_around_the_whole_article_mean_nothing(wrapper):
+    html = f'<body><div class="ad">Buy this now, it is good.</div><div {wrapper}>{PROSE}<div class=comments><p>Nice, thanks.</p></div></div></body>'
+    assert main_text.main_text(html) == PLAIN
+
+
+def test_everything_inside_the_article_stays():
+    """Made-up page: a section that sounds like buttons, table cells and short blocks."""
+    html = (f"<body><ul><li><a>Home</a><li><a>News</a></ul><div class=text>{PROSE}<section class=market-share>{PROSE}</section>"
+            f"<table><tr><td>Year</td><td>7</td></tr></table><div>Short</div></div><div hidden>Not shown, at all.</div></body>")
+    assert main_text.main_text(html) == f"{PLAIN}\n{PLAIN}\nYear\n7\nShort"
+
+
+def test_ratios_decide():
+    html = f"<body><div class=x><a>one</a></div><div class=ad>Buy this now, it is good.</div><div>{PROSE}</div></body>"
+    assert main_text.main_text(html) == PLAIN
+    assert main_text.main_text(html, threshold=0) == f"one\nBuy this now, it is good.\n{PLAIN}"
+
+
+def test_long_comments_and_a_very_long_page():
+    """Made-up page with more text in its comments than in the article."""
+    comments = "<p>I read it all, and I liked it, thank you very much.</p>" * 40
+    assert main_text.main_text(f"<body><article>{PROSE}</article><div id=comments>{comments}</div></body>") == PLAIN
+    assert len(main_text.main_text(f"<body><div>{PROSE * 5000}</div></body>")) == 5000 * (len(PLAIN) + 1) - 1
+
+
 def test_extraction_keeps_rows_and_other_columns(spark):
     rows = spark.createDataFrame([(1, "old", "<p>a</p>"), (1, "old", "<p>a</p>"), (None, None, None)],
                                  "page_id long, text string, html string")
