@@ -31,11 +31,35 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
+# Whole licenses in template markup.
+MIT = """
+permission is hereby granted free of charge to any person obtaining a copy of this {1-6} and associated documentation
+files the {1-3} to deal in the {1-3} without restriction including without limitation the rights to use copy modify merge
+publish distribute sublicense and or sell copies of the {1-3} and to permit persons to whom the {1-3} is furnished to do so
+subject to the following conditions the above copyright notice and this permission notice [including the next paragraph]
+shall be included in all copies or substantial portions of the {1-3} the {1-3} is provided as is without warranty of any kind
+express or implied including but not limited to the warranties of merchantability fitness for a particular purpose and
+noninfringement in no event shall {1-12} be liable for any claim damages or other liability whether in an action of contract
+tort or otherwise arising from out of or in connection with the {1-3} or the use or other dealings in the {1-3}
+"""
+BSD = """
+redistribution and use in source and binary forms with or without modification are permitted provided that the following
+conditions are met [1] redistributions of source code must retain the above copyright notice this list of conditions and the
+following disclaimer [2] redistributions in binary form must reproduce the above copyright notice this list of conditions and
+the following disclaimer in the documentation and or other materials provided with the distribution [3] [neither the name of
+{1-12} nor the names of its contributors may be used to endorse or promote products derived from this software without
+specific prior written permission] this software is provided by {1-12} as is and any express or implied warranties including
+but not limited to the implied warranties of merchantability and fitness for a particular purpose are disclaimed in no event
+shall {1-12} be liable for any direct indirect incidental special exemplary or consequential damages including but not limited
+to procurement of substitute goods or services loss of use data or profits or business interruption however caused and on any
+theory of liability whether in contract strict liability or tort including negligence or otherwise arising in any way out of
+the use of this software even if advised of the possibility of such damage
+"""
+
 # License notices in template markup, with the license's label.
 TEMPLATES = [
     ("mit", "released under the [terms of the] mit license"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this {1-6} and associated "
-            "documentation files the {1-3} to deal in the {1-3} without restriction"),
+    ("mit", MIT),
     ("apache-2", "licensed under the apache license version 2 0 [the license]"),
     ("gpl-3", "[this {1-4} is] licensed under the gnu general public license version 3 [or later]"),
     ("gpl-3", "is free software you can redistribute it and or modify it under the terms of the gnu general public "
@@ -44,8 +68,7 @@ TEMPLATES = [
     ("cc-by-nc", "licensed under [a] [the] [creative commons] cc by nc {1-2} 0 [international] [license]"),
     ("cc-by-nc", "licensed under a creative commons attribution noncommercial {1-2} 0 {0-1} license"),
     ("cc-by", "licensed under a creative commons attribution {1-2} 0 {0-1} license"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted "
-            "provided that the following conditions are met"),
+    ("bsd", BSD),
     ("mpl-2", "subject to the terms of the mozilla public license v 2 0"),
 ]
 
@@ -145,7 +168,8 @@ def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     position of a phrase, from 0), ``base_labels`` (of the phrases),
     ``labels`` (of phrases and templates; distinct, sorted, comma-joined) and
     ``score``: 1 if a template accepts, else 0.5 if a phrase stands, else 0.
-    A null text counts as empty and has no words; rows are never dropped.
+    A null text counts as empty and has no words; rows are never dropped, and
+    other columns don't matter.
     """
     automata = [compile_template(label, markup) for label, markup in templates]
     phrases = PHRASES if phrases is None else phrases

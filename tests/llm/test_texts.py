@@ -115,6 +115,28 @@ def test_license_phrases_and_templates(spark):
     assert (got[7].first_word, got[7].labels, got[7].score) == (50_000, "cc-by-nc", 0.5)
 
 
+def test_whole_licenses_match_word_for_word(spark):
+    """The licenses as they are published, and the same with terms made up for the test."""
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation
+        files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy,
+        modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software
+        is furnished to do so, subject to the following conditions: The above copyright notice and this permission notice shall be
+        included in all copies or substantial portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND,
+        EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+        NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY,
+        WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR
+        OTHER DEALINGS IN THE SOFTWARE."""
+    bsd = re.sub(r"\{\S+\}", "Example Corporation", license_templates.BSD.replace("[", "").replace("]", ""))
+    short = re.sub(r"\{\S+\}", "the authors", re.sub(r"\[3\].*?permission\]", "", license_templates.BSD, flags=re.S).replace("[", "").replace("]", "."))
+    texts = [f"Copyright 2024 Example. {mit} The end.", mit.replace("without restriction", "without restriction, never for sale"),
+             mit.replace("The above copyright", "The software shall be used for good, not evil. The above copyright"), mit[:-40], bsd, short,
+             bsd.replace("source code must", "source code may")]
+    docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, labels int")
+    got = {r.doc_id: r.labels for r in license_templates.scan_licenses(docs).collect()}
+    assert got == {0: "mit", 1: "", 2: "", 3: "", 4: "bsd", 5: "bsd", 6: ""}
+    assert license_templates.scan_licenses(docs.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("text,accepted", [("a b c d", True), ("a b x c d", True), ("a b x y c d", True),
                                            ("a b x y z c d", False), ("a b c e d", False), ("a b c", False)])
 def test_template_wording_is_exact_outside_its_regions(text, accepted):
