@@ -31,8 +31,10 @@ def hash_filter(rows: DataFrame, column: str = "hash", bits: int = BITS, probes:
 def may_hold(bitmap: np.ndarray, hashes: np.ndarray, probes: int = 1) -> np.ndarray:
     """Whether the table may hold each hash; false is certain."""
     bits = len(bitmap).bit_length() + 2
-    out = np.ones(len(hashes), bool)
+    out = np.zeros(len(hashes), bool)
+    left = np.arange(len(hashes))
     for i in range(probes):
-        bit = hashes << np.uint64(bits * i) >> np.uint64(64 - bits)
-        out &= (bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+        bit = hashes[left] << np.uint64(bits * i) >> np.uint64(64 - bits)
+        left = left[(bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)]
+    out[left] = True
     return out
