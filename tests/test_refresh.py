@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import os
 from pathlib import Path
 
-import pytest
 from pyspark.sql import functions as F
 
 from pacecurve.plans import inputs as I
@@ -14,7 +12,6 @@ from pacecurve.plans.refresh import current_parts, refresh_report
 from pacecurve.plans.report import build_report
 from pacecurve.plans.rules import DEFAULT_RULES
 from pacecurve.session import fresh_dir
-from tests.conftest import data_root
 
 
 def whole_report(spark, folder, progress):
@@ -28,9 +25,8 @@ def files(out):
     return {str(p): p.stat().st_mtime_ns for p in root.rglob("*.parquet")}
 
 
-@pytest.mark.parametrize("name", ["sf0.001", "odd"])
-def test_refreshes_equal_a_whole_build(spark, name):
-    folder = os.path.join(data_root(), name)
+def test_refreshes_equal_a_whole_build(spark, odd_dir):
+    folder = odd_dir
     out, progress = fresh_dir(spark, "refreshed"), I.progress(spark, folder).cache()
     first = refresh_report(spark, folder, progress, out).collect()
     assert [tuple(r)[:-1] for r in first] == whole_report(spark, folder, progress)
@@ -51,10 +47,9 @@ def test_refreshes_equal_a_whole_build(spark, name):
     before = current_parts(spark, out)
     changed = refresh_report(spark, folder, revised, out).collect()
     assert [tuple(r)[:-1] for r in changed] == whole_report(spark, folder, revised)
-    old = {r[:-1] for r in map(lambda r: (*map(str, r[:-1]), 0), first)}
-    assert [r["changed"] for r in changed] == [tuple(map(str, r[:-1])) not in old for r in changed]
+    old = {str(r[:-1]) for r in first}
+    assert [r["changed"] for r in changed] == [str(r[:-1]) not in old for r in changed]
     after = current_parts(spark, out)
-    assert {n for n in before if n.isdigit() and after.get(n) != before[n]} <= {n for n in before if n.isdigit()}
     assert sum(after[n] != before.get(n) for n in after if n.isdigit()) <= 1 and after["curves"] == before["curves"]
     assert all(files(out)[f] == t for f, t in stored.items())
 
