@@ -6,6 +6,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -211,6 +212,33 @@ def test_copies_in_several_shards_take_one_place(spark):
     assert sorted((r.rank, r.vec_id) for r in found) == [(i, i) for i in range(1, 6)]
 
 
+def test_many_copies_of_one_vector_take_few_places(spark):
+    draw = np.random.default_rng(8)
+    centres = 100 * draw.normal(size=(30, 8))
+    rows = [(i, (centres[i % 30] + draw.normal(size=8)).round().tolist()) for i in range(3000)]
+    rows += [(5000 + i // 2, rows[20][1]) for i in range(1500)]  # a third of all rows, each twice
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = nearest.nearest(table, F.col("vec_id") % 10 == 0, k=4, shard_rows=100).collect()
+    got = {}
+    for r in sorted(found, key=lambda r: r.rank):
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    assert got == {q: [i for _, i in n] for q, n in exact_neighbours(rows, 4).items()}
+
+
+def test_shards_tell_how_near_they_can_be():
+    draw = np.random.default_rng(9)
+    points, vantage, queries = draw.normal(size=(400, 5)), draw.normal(size=(7, 5)), 3 * draw.normal(size=(50, 5))
+    cell, away = nearest._place(points, vantage)
+    order = np.lexsort((away, cell))
+    batch = pa.RecordBatch.from_arrays([pa.array(order), pa.array(list(points[order])), pa.array(cell[order]), pa.array(away[order])],
+                                       names=["id", "vector", "cell", "away"])
+    shards = list(nearest._shards(iter([batch]), 5, 60))
+    assert sum(len(s.ids) for s in shards) == 400 and max(len(s.ids) for s in shards) == 60
+    bounds = np.array([s.least_distance(queries, vantage) for s in shards])
+    true = np.array([nearest.distances(queries, s.points).min(1) for s in shards])
+    assert (bounds <= true).all() and (bounds > true.min(0)).any()  # some shards can't hold the nearest
+
+
 def test_smaller_reach_finds_most_and_empty_tables_none(spark):
     draw = np.random.default_rng(7)
     centres = draw.normal(size=(20, 16))
