@@ -1,11 +1,11 @@
 """Language identification by interpolated Kneser-Ney character models.
 
-Texts become letters (lower-cased, hashed into a byte each) with single spaces
-between words.  Spark counts all runs of ``ORDER`` characters of the training
+Texts become letters (lower-cased, with the marks that belong to them) with single
+spaces between words.  Spark counts all runs of ``ORDER`` characters of the training
 texts per language.  From the counts, each language gets a Kneser-Ney model:
 every order is discounted and interpolated with the continuation
 probabilities of the next lower one.  The models share one sorted array of
-hashed runs with a column of log probabilities per language, so one binary
+runs per order with a column of log probabilities per language, so one binary
 search per character serves all languages; unseen runs back off.
 
 A text takes the language with the lowest cross-entropy per character.  The
@@ -15,8 +15,9 @@ texts of the language reach.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache
 
 import numpy as np
@@ -26,22 +27,26 @@ from pyspark.sql import functions as F
 
 from pacecurve.llm.quality import is_held_out
 from pacecurve.llm.words import slices, spare_name
+from pacecurve.session import fresh_dir
 from pacecurve.sources.tables import read_table
 
-ORDER = 3
+BITS = 21  # of a code point
+ORDER = 3  # so many code points fill an integer
 UNKNOWN = "und"
 SPACE = 0
+MARK = np.uint32(1 << BITS)  # set in the codes of combining marks
 
 
 @cache
 def letter_codes() -> np.ndarray:
-    """A byte from 1 to 255 for each letter, alike for both cases, and 0 for every other code point."""
-    codes = np.zeros(0x110000, np.uint8)
+    """The lower-case code point of each letter, that of each mark with ``MARK``, and 0 for all others."""
+    codes = np.zeros(0x110000, np.uint32)
     for point in range(0x110000):
         letter = chr(point)
         if letter.isalpha():
-            low = letter.lower()
-            codes[point] = (ord(low[0]) - 1) % 255 + 1
+            codes[point] = ord(letter.lower()[0])
+        elif unicodedata.category(letter)[0] == "M":
+            codes[point] = point | int(MARK)
     return codes
 
 
@@ -52,6 +57,11 @@ def characters(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     lengths = np.fromiter(map(len, texts), np.int64, len(texts))
     codes = letter_codes()[points]
     row = np.repeat(np.arange(len(texts), dtype=np.int32), lengths)
+    marks = np.flatnonzero(codes >= MARK)
+    if len(marks):  # a mark belongs to the letter before it, or to none
+        base = np.maximum.accumulate(np.where(codes < MARK, np.arange(len(codes)), 0))[marks]
+        belongs = (codes[base] != SPACE) & (codes[base] < MARK) & (row[base] == row[marks])
+        codes[marks] = np.where(belongs, codes[marks] ^ MARK, SPACE)
     keep = codes != SPACE
     keep[1:] |= (codes[:-1] != SPACE) & (row[1:] == row[:-1])
     codes, row = codes[keep], row[keep]
@@ -65,7 +75,7 @@ def runs(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     codes, row = characters(column)
     packed = codes.astype(np.int64)
     for j in range(1, ORDER):
-        packed[j:] |= codes[:-j].astype(np.int64) << (8 * j)
+        packed[j:] |= codes[:-j].astype(np.int64) << (BITS * j)
     inside = np.zeros(len(row), bool)
     inside[ORDER - 1:] = row[ORDER - 1:] == row[:len(row) - ORDER + 1]
     return packed[inside], row[inside]
@@ -79,101 +89,125 @@ def count_runs(docs: DataFrame, text_column: str = "text", language_column: str
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names: dict[str, int] = {}
-        keys, counts, held = [], [], 0
+        held: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {}
+        size = 0
 
-        def merged() -> tuple[np.ndarray, np.ndarray]:
+        def merged(name: str) -> tuple[np.ndarray, np.ndarray]:
+            keys, counts = zip(*held[name])
             distinct, where = np.unique(np.concatenate(keys), return_inverse=True)
             return distinct, np.bincount(where, np.concatenate(counts)).astype(np.int64)
 
+        def sums() -> Iterator[pa.RecordBatch]:
+            for name in held:
+                keys, n = merged(name)
+                yield pa.RecordBatch.from_arrays([pa.repeat(name, len(keys)), pa.array(keys), pa.array(n)], names=["lang", "run", "n"])
+
         for batch in slices(batches, "text"):
-            language = np.array([names.setdefault(x, len(names)) for x in batch.column("lang").to_pylist()], np.int64)
+            names, language = np.unique(batch.column("lang").to_pylist(), return_inverse=True)
             packed, row = runs(batch.column("text"))
-            distinct, n = np.unique(packed | language[row] << (8 * ORDER), return_counts=True)
-            keys.append(distinct)
-            counts.append(n)
-            held += len(distinct)
-            if held > 4_000_000:
-                one, two = merged()
-                keys, counts, held = [one], [two], len(one) // 2
-        if keys:
-            distinct, n = merged()
-            of = pa.array(list(names), pa.string()).take(pa.array(distinct >> (8 * ORDER)))
-            yield pa.RecordBatch.from_arrays([of, pa.array(distinct & ((1 << 8 * ORDER) - 1)), pa.array(n)],
-                                             names=["lang", "run", "n"])
+            for k, name in enumerate(names.tolist()):
+                part = np.unique(packed[language[row] == k] if len(names) > 1 else packed, return_counts=True)
+                held.setdefault(name, []).append(part)
+                size += len(part[0])
+            if size > 4_000_000:
+                held = {name: [merged(name)] for name in held}
+                size = sum(len(parts[0][0]) for parts in held.values())
+                if size > 2_000_000:  # too many to keep; Spark adds up what follows
+                    yield from sums()
+                    held, size = {}, 0
+        yield from sums()
 
     rows = docs.select(F.col(text_column).alias("text"), F.col(language_column).alias("lang"))
     return (rows.where("text IS NOT NULL AND lang IS NOT NULL").mapInArrow(count, "lang string, run long, n long")
             .groupBy("lang", "run").agg(F.sum("n").alias("n")))
 
 
-def _interpolate(keys: np.ndarray, n: np.ndarray, lower: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Discounted probabilities of the keys given ``lower``; contexts and their weight for the lower order."""
-    once, twice = (n == 1).sum(), (n == 2).sum()
-    discount = min(0.95, max(0.1, once / max(once + 2 * twice, 1)))
-    contexts, where = np.unique(keys >> 8, return_inverse=True)
-    total = np.bincount(where, n)
-    weight = discount * np.bincount(where) / total
-    return (n - discount) / total[where] + weight[where] * lower, contexts, weight
+def _ending(run: np.ndarray, order: int) -> np.ndarray:
+    """The last ``order`` characters of each run."""
+    return run & ((1 << BITS * order) - 1)
 
 
 @dataclass(frozen=True)
 class LanguageModels:
-    """Models of all languages: sorted run hashes with log probabilities, and the same for pairs to back off to."""
+    """Models of all languages.
+
+    For each order from 1, ``runs`` holds the sorted runs, and ``logs`` their log
+    probabilities with a row per language.  ``weights`` holds the log weight
+    that each run, as a context, gives to the next lower order.
+    """
 
     names: list[str]
-    hashes: np.ndarray
-    logs: np.ndarray
-    backoff: np.ndarray
+    runs: list[np.ndarray]
+    logs: list[np.ndarray]
+    weights: list[np.ndarray]
     limits: np.ndarray
 
+    def log_chances(self, packed: np.ndarray) -> Iterator[np.ndarray]:
+        """Log probability of each run's last character after the others, for one language after another."""
+        steps = []
+        left = np.arange(len(packed))
+        for order in range(ORDER, 0, -1):
+            known = self.runs[order - 1]
+            run = _ending(packed[left], order)
+            at = np.minimum(np.searchsorted(known, run), len(known) - 1)
+            seen = known[at] == run
+            steps.append((left[seen], self.logs[order - 1], at[seen]))
+            left = left[~seen]
+            if order > 1:
+                contexts, run = self.runs[order - 2], run[~seen] >> BITS
+                at = np.minimum(np.searchsorted(contexts, run), len(contexts) - 1)
+                seen = contexts[at] == run
+                steps.append((left[seen], self.weights[order - 2], at[seen]))
+        for k in range(len(self.names)):
+            total = np.zeros(len(packed))
+            total[left] = np.log(0.01 / (len(self.runs[0]) + 1))  # characters that no language has
+            for place, table, at in steps:
+                total[place] += table[k][at]
+            yield total
+
     def entropies(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Cross-entropy per character of each text under each language, and the characters counted."""
-        rows = len(column)
         packed, row = runs(column)
-        size = np.bincount(row, minlength=rows)
-        if not len(self.hashes) or not len(packed):
-            return np.zeros((rows, len(self.names))), size
-        at = np.minimum(np.searchsorted(self.hashes, packed), len(self.hashes) - 1)
-        seen = self.hashes[at] == packed
-        total = np.empty((rows, len(self.names)))
-        for k in range(len(self.names)):
-            logs = np.where(seen, self.logs[k][at], self.backoff[k][packed & 0xFFFF])
-            total[:, k] = np.bincount(row, logs, rows)
+        size = np.bincount(row, minlength=len(column))
+        total = np.zeros((len(column), len(self.names)))
+        for k, logs in enumerate(self.log_chances(packed) if self.names else ()):
+            total[:, k] = np.bincount(row, logs, len(column))
         return -total / np.maximum(size, 1)[:, None], size
 
 
 def build_models(counts: pa.Table) -> LanguageModels:
-    """Kneser-Ney models from a table of ``lang``, ``run`` and ``n``.
-
-    The table has at most ``256 ** ORDER`` rows a language, whatever the size
-    of the corpus.
-    """
+    """Kneser-Ney models from a table of ``lang``, ``run`` and ``n``."""
     names = sorted(counts["lang"].unique().to_pylist())
     run, n = counts["run"].to_numpy(), counts["n"].to_numpy()
     language = np.searchsorted(names, counts["lang"].to_pandas()) if names else np.zeros(0, int)
-    union = np.unique(run)
-    logs, backoff = np.zeros((len(names), len(union)), np.float32), np.zeros((len(names), 1 << 16), np.float32)
-    pairs = np.arange(1 << 16)
+    known = [np.unique(run)]
+    for order in range(ORDER - 1, 0, -1):
+        known.insert(0, np.unique(np.concatenate([_ending(known[0], order), known[0] >> BITS])))
+    logs = [np.zeros((len(names), len(k)), np.float32) for k in known]
+    weights = [np.zeros((len(names), len(k)), np.float32) for k in known[:-1]]
     for k in range(len(names)):
         order = np.argsort(run[language == k])
-        keys, times = run[language == k][order], n[language == k][order]
-        pair, follows = np.unique(keys & 0xFFFF, return_counts=True)
-        single, begins = np.unique(pair & 0xFF, return_counts=True)
-        one = np.full(256, 0.01 / 256)
-        one[single] += 0.99 * begins / begins.sum()
-        chance, contexts, weight = _interpolate(pair, follows, one[pair & 0xFF])
-        rest = np.ones(256)
-        rest[contexts] = weight
-        two = rest[pairs >> 8] * one[pairs & 0xFF]
-        two[pair] = chance
-        chance, contexts, weight = _interpolate(keys, times, two[keys & 0xFFFF])
-        context = union >> 8
-        at = np.minimum(np.searchsorted(contexts, context), len(contexts) - 1)
-        three = np.where(contexts[at] == context, weight[at], 1.0) * two[union & 0xFFFF]
-        three[np.searchsorted(union, keys)] = chance
-        logs[k], backoff[k] = np.log(three), np.log(two)
-    return LanguageModels(names, union, logs, backoff, np.full(len(names), np.inf))
+        seen = [(run[language == k][order], n[language == k][order])]
+        for order in range(ORDER - 1, 0, -1):  # lower orders count what their runs continue
+            seen.insert(0, np.unique(_ending(seen[0][0], order), return_counts=True))
+        keys, times = seen[0]
+        chance = np.full(len(known[0]), 0.01 / (len(known[0]) + 1))
+        chance[np.searchsorted(known[0], keys)] += 0.99 * times / times.sum()
+        logs[0][k] = np.log(chance)
+        for order in range(2, ORDER + 1):
+            keys, times = seen[order - 1]
+            once, twice = (times == 1).sum(), (times == 2).sum()
+            discount = min(0.95, max(0.1, once / (once + 2 * twice))) if once else 0.75
+            contexts, where = np.unique(keys >> BITS, return_inverse=True)
+            total = np.bincount(where, times)
+            weight = np.ones(len(known[order - 2]))
+            weight[np.searchsorted(known[order - 2], contexts)] = discount * np.bincount(where) / total
+            every = known[order - 1]
+            chance = (weight[np.searchsorted(known[order - 2], every >> BITS)]
+                      * chance[np.searchsorted(known[order - 2], _ending(every, order - 1))])
+            chance[np.searchsorted(every, keys)] += (times - discount) / total[where]
+            logs[order - 1][k], weights[order - 2][k] = np.log(chance), np.log(weight)
+    return LanguageModels(names, known, logs, weights, np.full(len(names), np.inf))
 
 
 def predict_language(docs: DataFrame, models: LanguageModels, text_column: str = "text",
@@ -208,16 +242,24 @@ def predict_language(docs: DataFrame, models: LanguageModels, text_column: str =
 
 
 def fit_languages(docs: DataFrame, text_column: str = "text", language_column: str = "lang",
-                  rejected: float = 0.002) -> LanguageModels:
-    """Models of all languages in the rows, with limits that reject a share ``rejected`` of those rows."""
-    models = build_models(count_runs(docs, text_column, language_column).toArrow())
+                  rejected: float = 0.002, rare: float = 1e-6) -> LanguageModels:
+    """Models of all languages in the rows, with limits that reject a share ``rejected`` of those rows.
+
+    Runs that make up less than ``rare`` of their language's characters count
+    nothing, so a model has at most ``1 / rare`` runs, whatever the size of
+    the corpus and the script.
+    """
+    stored = fresh_dir(docs.sparkSession, "character-runs")
+    count_runs(docs, text_column, language_column).write.parquet(stored)
+    counts = docs.sparkSession.read.parquet(stored)
+    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
+    models = build_models(counts.join(totals, "lang").where(F.col("n") >= rare * F.col("total")).select("lang", "run", "n").toArrow())
     if not models.names:
         return models
     known = predict_language(docs.where(F.col(language_column).isNotNull()), models, text_column, [language_column])
     limits = dict(known.where(F.col("lang_pred") == F.col(language_column)).groupBy("lang_pred")
                   .agg(F.percentile_approx("entropy", 1 - rejected, 10_000)).collect())
-    return LanguageModels(models.names, models.hashes, models.logs, models.backoff,
-                          np.array([limits.get(name, np.inf) for name in models.names]))
+    return replace(models, limits=np.array([limits.get(name, np.inf) for name in models.names]))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -193,16 +193,35 @@ def test_languages_of_held_out_texts(spark):
 
 
 def test_character_models_are_probabilities():
-    texts = pa.array(["abab abba", "baab"])
-    packed, _ = language.runs(texts)
-    keys, n = np.unique(packed, return_counts=True)
-    models = language.build_models(pa.table({"lang": ["x"] * len(keys), "run": keys, "n": n}))
-    context = int(keys[np.argmax(n)]) >> 8
-    every = np.arange(256) | context << 8
-    at = np.minimum(np.searchsorted(models.hashes, every), len(keys) - 1)
-    seen = models.hashes[at] == every
-    assert seen.any() and 0 < np.exp(models.logs[0][at[seen]]).sum() <= 1 + 1e-6
-    assert np.exp(models.backoff[0].reshape(256, 256)).sum(1) == pytest.approx(np.ones(256), abs=1e-4)
+    tables = []
+    for name, text in (("x", ["abab abba", "baab"]), ("y", ["cab ba"])):
+        keys, n = np.unique(language.runs(pa.array(text))[0], return_counts=True)
+        tables.append(pa.table({"lang": [name] * len(keys), "run": keys, "n": n}))
+    models = language.build_models(pa.concat_tables(tables))
+    letters = [0, *map(ord, "abcz")]  # z stands for all unknown ones
+    for first, second in [(0, 0), (0, ord("a")), (ord("a"), ord("b")), (ord("c"), ord("c")), (ord("z"), ord("a")), (5, 6)]:
+        every = np.array([(first << 2 * language.BITS) | (second << language.BITS) | c for c in letters])
+        for logs in models.log_chances(every):
+            assert np.exp(logs).sum() == pytest.approx(1, abs=1e-5)
+
+
+def test_languages_of_one_large_script_and_vowel_signs(spark):
+    """Invented texts: two languages share a script of thousands of characters."""
+    draw = random.Random(15)
+    shared = [chr(0x4E00 + i) for i in range(3000)]
+    words = {lang: ["".join(draw.choices(shared, k=2)) for _ in range(800)] for lang in ("one", "two")}
+    rows = [(i, "".join(draw.choices(words[lang], k=40)), lang) for i in range(600) for lang in ("one", "two")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    models = language.fit_languages(docs.where("doc_id < 400"))
+    found = language.predict_language(docs.where("doc_id >= 400"), models).collect()
+    assert np.mean([r.lang_pred == r.lang for r in found]) > 0.99
+    codes, row = language.characters(pa.array(["\u0915\u093f \u093f!", "\u093f", "e\u0301A"]))
+    assert [list(codes[row == i]) for i in range(3)] == [[0, 0, 0x915, 0x93F, 0], [0, 0], [0, 0, ord("e"), 0x301, ord("a")]]
+
+
+def test_rare_runs_count_nothing(spark):
+    docs = spark.createDataFrame([("aaaa " * 2000 + "xyz", "a")], "text string, lang string")
+    assert [len(r) for r in (language.fit_languages(docs, rare=x).runs[-1] for x in (0, 0.01))] == [8, 4]
 
 
 @pytest.fixture(scope="module")
