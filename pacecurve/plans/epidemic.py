@@ -42,13 +42,17 @@ def repaired_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_counts(spark: SparkSession, data_dir: str, country: Column) -> tuple[DataFrame, list]:
-    """Each country's new ``cases`` and ``deaths``, an array with a number per day column but the first; and those days.
+    """Each country's new ``cases`` and ``deaths``, an array with a number per day but the first; and those days.
 
-    A feed that lacks a country gives null.
+    Days are those for which both feeds have a column.  A feed that lacks a country gives null.
     """
     feeds = I.wide_feeds(spark, data_dir)
-    days = [d for _, d in day_columns(spark, next(iter(feeds.values())))[0]]
-    totals = repaired_counts(spark, data_dir, country).groupBy("country", "series", "date").agg(F.sum("repaired").alias("total"))
+    reached = [{d for _, d in day_columns(spark, wide)[0]} for wide in feeds.values()]
+    days = sorted(set.intersection(*reached))
+    counts = repaired_counts(spark, data_dir, country)
+    if set.union(*reached) != set(days):  # one feed may be published later than the other
+        counts = counts.where(F.col("date").isin(days))
+    totals = counts.groupBy("country", "series", "date").agg(F.sum("repaired").alias("total"))
     listed = [wide.select(country.alias("country")).distinct().withColumn("series", F.lit(s)) for s, wide in feeds.items()]
     rows = totals.unionByName(reduce(DataFrame.unionByName, listed), allowMissingColumns=True)
 

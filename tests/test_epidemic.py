@@ -175,3 +175,14 @@ def test_warping_distance_of_padded_rows():
     lengths = draw.integers(1, 9, 20)
     others, one = draw.random((20, 8)), draw.random(6)
     assert list(warped_distances(one, others, lengths)) == pytest.approx([warped(one, o[:n]) for o, n in zip(others, lengths)])
+
+
+def test_a_feed_that_ends_earlier_is_matched_by_date(spark, sf_dir, tmp_path):
+    feeds = {name: spark.read.parquet(f"{sf_dir}/{name}.parquet") for name in ("confirmed_wide", "deaths_wide")}
+    for folder, shortened in (("both", feeds), ("one", ["deaths_wide"])):
+        for name, feed in feeds.items():
+            kept = feed.drop(*feed.columns[-3:]) if name in shortened else feed
+            kept.write.parquet(str(tmp_path / folder / f"{name}.parquet"))
+    both, one = ({tuple(r) for r in epidemic.death_lag(spark, str(tmp_path / folder)).collect()} for folder in ("both", "one"))
+    rounded = lambda rows: {(c, lag, round(r, 6)) for c, lag, r, _ in rows}
+    assert both and len(rounded(both) & rounded(one)) >= 0.9 * len(both)  # later revisions may change repaired days
