@@ -239,6 +239,20 @@ def test_shards_tell_how_near_they_can_be():
     assert (bounds <= true).all() and (bounds > true.min(0)).any()  # some shards can't hold the nearest
 
 
+def test_queries_skip_most_shards_of_clustered_vectors():
+    draw = np.random.default_rng(10)
+    centres = draw.normal(size=(40, 16))
+    points = centres[np.arange(8000) % 40] + 0.05 * draw.normal(size=(8000, 16))
+    vantage, queries = points[draw.choice(8000, 256, replace=False)], points[::80]
+    cell, away = nearest._place(points, vantage)
+    order = np.lexsort((away, cell))
+    batch = pa.RecordBatch.from_arrays([pa.array(order), pa.array(list(points[order])), pa.array(cell[order]), pa.array(away[order])],
+                                       names=["id", "vector", "cell", "away"])
+    tenth = np.sort(nearest.distances(queries, points), axis=1)[:, 10]
+    met = [shard.least_distance(queries, vantage) <= tenth for shard in nearest._shards(iter([batch]), 16, 100)]
+    assert len(met) == 80 and np.mean(met) < 0.25
+
+
 def test_smaller_reach_finds_most_and_empty_tables_none(spark):
     draw = np.random.default_rng(7)
     centres = draw.normal(size=(20, 16))
