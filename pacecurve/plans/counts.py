@@ -29,11 +29,16 @@ def load_count_feeds(spark: SparkSession, feeds: dict, out: str) -> tuple[DataFr
 
     Returns the stored table and the headers that are not day columns (they
     are left out of the long form and listed in ``out/_rejected_headers``).
+
+    Each feed is written on its own: rows of one series need no sort by it, and
+    a sort of the long form would spill many times the feed's size.
     """
     rejected = sorted({h for wide in feeds.values() for h in day_columns(spark, wide)[1]})
-    long_df = long_counts(spark, feeds)
-    # replace the whole table, also the partitions of feeds that this load lacks
-    long_df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("series").parquet(out)
+    mode = "overwrite"  # the first write replaces the whole table, also the partitions of feeds that this load lacks
+    for series, wide in feeds.items():
+        long_counts(spark, {series: wide}).write.mode(mode).option("partitionOverwriteMode", "static") \
+            .partitionBy("series").parquet(out)
+        mode = "append"
     spark.createDataFrame([(h,) for h in rejected], "header string").write.mode("overwrite") \
         .parquet(f"{out}/_rejected_headers")
     stored = spark.read.parquet(out).select("series", "province", "country", "date", "cumulative")

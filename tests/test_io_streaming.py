@@ -6,6 +6,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import functions as F
 
+from pacecurve.plans.counts import load_count_feeds
 from pacecurve.plans.merge import merge_snapshot
 from pacecurve.session import fresh_dir
 from pacecurve.sources.csv_feeds import read_feed
@@ -36,6 +37,27 @@ def test_csv_feed_trims_and_reads_na(spark, tmp_path):
     assert [tuple(r) for r in rows] == [("A", None, 1.5), ("B", None, None)]
 
 
+def test_count_feeds_are_stored_without_a_sort_and_replace_the_old_table(spark):
+    feed = lambda *rows: spark.createDataFrame(rows, "province_state string, country_region string, d_1_22_20 long, note string")
+    out = fresh_dir(spark, "count-feeds")
+    load_count_feeds(spark, {"old": feed(("p", "A", 9, "x"))}, out)
+
+    def runs():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        done = spark._jsparkSession.sharedState().statusStore().executionsList()
+        return {(run := done.apply(i)).executionId(): run.physicalPlanDescription() for i in range(done.size())}
+
+    before = runs()
+    stored, rejected = load_count_feeds(spark, {"cases": feed(("p", "A", 1, "x"), (None, "B", None, "x")),
+                                                "deaths": feed(("p", "A", 0, "x"))}, out)
+    day = date(2020, 1, 22)
+    assert rejected == ["note"]
+    assert sorted(map(tuple, stored.collect()), key=str) == [
+        ("cases", "p", "A", day, 1), ("cases", None, "B", day, None), ("deaths", "p", "A", day, 0)]
+    writes = [plan for run, plan in runs().items() if run not in before and "WriteFiles" in plan and "Generate" in plan]
+    assert writes and not any("Sort" in p for p in writes)
+
+
 def test_merge_snapshot_replaces_and_adds(spark):
     stored = spark.createDataFrame([("A", date(2021, 1, 1), 1.0), ("A", date(2021, 1, 2), 2.0)],
                                    "location string, date date, v double")
