@@ -5,14 +5,13 @@ the end of a text.  The chance of a token after another is looked up
 recursively: a pair seen in training has its count, discounted after
 Good-Turing; otherwise the chance of the token alone counts, times the
 context's backoff weight.  Weights make the chances after every context sum to
-exactly one.  Words that are rare in training share one class when pairs are
-counted; the class's chance is then split among them by their own counts.
+exactly one.  Every pair has its own count, however rare its words are.
 
 Counts of words and pairs grow with the corpus and stay in tables that Spark
-deals out by key.  Only what is frequent goes to every task: words that make up
-at least one in 65,536 tokens and pairs that make up at least one in 1,048,576,
-so there can't be more of them than that.  Everything else is joined, and no
-key of that join holds more than such a share of all tokens.
+deals out by key.  Only what is frequent goes to every task: words and pairs
+that make up at least one in 1,048,576 tokens, so there can't be more of them
+than that.  Everything else is joined, and no key of such a join holds more than
+that share of all tokens.  What is frequent changes no result.
 """
 
 from __future__ import annotations
@@ -30,7 +29,6 @@ from pacecurve.llm.words import TOKEN_BYTES, mix, slices, words_of
 from pacecurve.session import fresh_dir
 from pacecurve.sources.tables import read_table
 
-BITS = 17  # of a word's number in a pair
 KEPT_COUNTS = 5  # pairs seen more often aren't discounted
 WORD = np.uint64(1 << 63)  # set in the keys of words, so that they never equal a pair's
 END = WORD | np.uint64(1)
@@ -42,33 +40,39 @@ def tokens_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes | WORD, words.rows[1:], END), words.rows + np.arange(len(words.rows))
 
 
-def _counted(docs: DataFrame, keys_of) -> DataFrame:
-    """How often each key occurs: ``key`` and ``n``.  Tasks add up their own before the shuffle."""
+def _counted(docs: DataFrame, names: list[str], codes_of) -> DataFrame:
+    """How often each word or pair occurs: its codes under ``names``, and ``n``.  Tasks add up their own before the shuffle.
+
+    ``codes_of`` gives for a column of texts one array for each name.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts, held = [], [], 0
+        parts, held = [], 0
+
+        def merged(codes: list[np.ndarray], n: np.ndarray) -> list[np.ndarray]:
+            _, first, where = np.unique(codes[0] if len(codes) == 1 else pair_keys(*codes), return_index=True, return_inverse=True)
+            return [*(x[first] for x in codes), np.bincount(where, n).astype(np.int64)]
 
-        def merged() -> tuple[np.ndarray, np.ndarray]:
-            distinct, where = np.unique(np.concatenate(keys), return_inverse=True)
-            return distinct, np.bincount(where, np.concatenate(counts)).astype(np.int64)
+        def together() -> list[np.ndarray]:
+            *codes, n = map(np.concatenate, zip(*parts))
+            return merged(codes, n)
 
         for batch in slices(batches, max_bytes=4 << 20):
-            distinct, n = np.unique(keys_of(batch.column("text")), return_counts=True)
-            keys.append(distinct)
-            counts.append(n)
-            held += len(distinct)
+            codes = codes_of(batch.column("text"))
+            parts.append(merged(codes, np.ones(len(codes[0]))))
+            held += len(parts[-1][0])
             if held > 4_000_000:
-                one, two = merged()
-                if len(one) > 2_000_000:  # few repeat here, so holding them longer gains little
-                    yield pa.RecordBatch.from_arrays([pa.array(one.view(np.int64)), pa.array(two)], names=["key", "n"])
-                    keys, counts, held = [], [], 0
+                one = together()
+                if len(one[0]) > 2_000_000:  # few repeat here, so holding them longer gains little
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in one], names=[*names, "n"])
+                    parts, held = [], 0
                 else:
-                    keys, counts, held = [one], [two], len(one)
-        if keys:
-            one, two = merged()
-            yield pa.RecordBatch.from_arrays([pa.array(one.view(np.int64)), pa.array(two)], names=["key", "n"])
+                    parts, held = [one], len(one[0])
+        if parts:
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in together()], names=[*names, "n"])
 
-    return docs.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    return (docs.mapInArrow(count, ", ".join(f"{name} long" for name in [*names, "n"]))
+            .groupBy(*names).agg(F.sum("n").alias("n")))
 
 
 def discounts(seen: np.ndarray) -> np.ndarray:
@@ -91,11 +95,12 @@ def discounts(seen: np.ndarray) -> np.ndarray:
 class KatzModel:
     """A fitted model: frequent words and pairs as arrays, all others in the table ``rest``.
 
-    Words are numbered from 1; 0 is the class of all rare ones, and the number
-    after the last word stands for the start of a text.  ``word_logs`` holds the
-    logarithm of each number's own chance, ``backoff`` its weight as a context.
-    Seen pairs and rare words have a ``gain``: what their count adds to the
-    logarithm that holds for unseen ones.
+    Frequent words are numbered from 1; the number after the last stands for the
+    start of a text, and 0 for any other word.  ``word_logs`` holds the
+    logarithm of each number's own chance, ``backoff`` its weight as a context;
+    at 0 both are those of a word never seen.  Seen pairs and the words in
+    ``rest`` have a ``gain``: what their counts add to the logarithm that holds
+    for unseen ones.  A word's ``base`` is the part of it that its own chance gains.
     """
 
     tokens: int
@@ -103,14 +108,10 @@ class KatzModel:
     words: np.ndarray
     word_logs: np.ndarray
     backoff: np.ndarray
-    unseen_log: float
     pairs: np.ndarray
     gains: np.ndarray
     rest: DataFrame
 
-    def numbers(self, keys: np.ndarray) -> np.ndarray:
-        return numbers_of(keys, self.words)
-
 
 def numbers_of(keys: np.ndarray, words: np.ndarray) -> np.ndarray:
     """The number of each token: its place in ``words`` from 1, or 0."""
@@ -120,89 +121,97 @@ def numbers_of(keys: np.ndarray, words: np.ndarray) -> np.ndarray:
     return np.where(words[at] == keys, at + 1, 0)
 
 
-def pairs_of(numbers: np.ndarray, rows: np.ndarray, start: int) -> np.ndarray:
-    """Each token's number behind that of the token before it."""
-    before = np.empty_like(numbers)
-    before[1:] = numbers[:-1]
+def codes_before(codes: np.ndarray, rows: np.ndarray, start: int) -> np.ndarray:
+    """The code of the token before each; ``start`` before the first of a row."""
+    before = np.empty_like(codes)
+    before[1:] = codes[:-1]
     before[rows[:-1]] = start
-    return before << BITS | numbers
+    return before
+
 
+def pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """One key for each pair of codes, below 2**62."""
+    return (mix(mix(before.view(np.uint64)) + word.view(np.uint64)) >> np.uint64(2)).view(np.int64)
 
-def fit_katz(docs: DataFrame, text_column: str = "text", word_share: int = 1 << 16,
+
+def fit_katz(docs: DataFrame, text_column: str = "text", word_share: int = 1 << 20,
              pair_share: int = 1 << 20) -> KatzModel:
     """Learn a model from all texts; a null text counts as an empty one.
 
     Words and pairs are frequent if they make up one in ``word_share`` or
-    ``pair_share`` tokens, or more.  ``word_share`` may be 65,536 at most.
+    ``pair_share`` tokens, or more.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(text_column).alias("text"))
     stored = fresh_dir(spark, "word-counts")
-    _counted(texts, lambda column: tokens_of(column)[0]).write.parquet(stored)
+    _counted(texts, ["word"], lambda column: [tokens_of(column)[0].view(np.int64)]).write.parquet(stored)
     words = spark.read.parquet(stored)
     tokens, types = (int(x or 0) for x in words.agg(F.sum("n"), F.count("*")).first())
-    often = (F.col("n") * word_share >= tokens) | (F.col("key") == int(END.view(np.int64)))
+    total = tokens + 0.5 * (types + 1)  # one more type stands for all unseen words
+    often = (F.col("n") * word_share >= tokens) | (F.col("word") == int(END.view(np.int64)))
     frequent = words.where(often).toArrow()
-    keys, n = frequent["key"].to_numpy().view(np.uint64), frequent["n"].to_numpy()
+    keys, n = frequent["word"].to_numpy().view(np.uint64), frequent["n"].to_numpy()
     order = np.argsort(keys)
     keys, n = keys[order], n[order]
     start = len(keys) + 1
 
-    # a word's own chance; one more type stands for all unseen words
-    rare = tokens - n.sum() + 0.5 * (types - len(keys) + 1)
-    total = tokens + 0.5 * (types + 1)
-    word_chance = np.concatenate([[rare], n + 0.5, [0]]) / total
-
-    def pair_keys(column: pa.Array) -> np.ndarray:
+    def pair_codes(column: pa.Array) -> list[np.ndarray]:
+        """A frequent word's code is its number, any other's its key, which is negative."""
         hashes, rows = tokens_of(column)
-        return pairs_of(numbers_of(hashes, keys), rows, start)
+        number = numbers_of(hashes, keys)
+        codes = np.where(number > 0, number, hashes.view(np.int64))
+        return [codes_before(codes, rows, start), codes]
 
     stored = fresh_dir(spark, "pair-counts")
-    _counted(texts, pair_keys).write.parquet(stored)
+    _counted(texts, ["before", "word"], pair_codes).write.parquet(stored)
     pairs = spark.read.parquet(stored)
     seen = np.zeros(KEPT_COUNTS + 2)
     for r, count in pairs.where(F.col("n") <= KEPT_COUNTS + 1).groupBy("n").count().collect():
         seen[r] = count
-    factors = discounts(seen)
-
-    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        out = np.zeros((3, start + 1))
+    factors = F.array(*(F.lit(float(x)) for x in discounts(seen)))
+    kept = F.col("n") * F.get(factors, F.least("n", F.lit(KEPT_COUNTS + 1)).cast("int"))
+
+    def joined(rows: DataFrame, few: DataFrame, many: DataFrame, on: str) -> DataFrame:
+        """Frequent words, each in many pairs, meet ``few`` in every task; all others meet ``many`` by key."""
+        return (rows.where(F.col(on) > 0).join(F.broadcast(few), on)
+                .unionByName(rows.where(F.col(on) < 0).join(many, on)))
+
+    numbered = spark.createDataFrame(pa.table({"word": np.arange(1, start), "chance": (n + 0.5) / total}),
+                                     "word long, chance double")
+    chances = words.select("word", ((F.col("n") + 0.5) / total).alias("chance"))
+
+    # what each context has left for words not seen after it
+    stored = fresh_dir(spark, "contexts")
+    left = F.when(F.col("count") - F.col("kept") > 1e-9, F.col("count")).otherwise(F.col("count") + 1)
+    (joined(pairs, numbered, chances, "word").groupBy("before")
+     .agg(F.sum("n").alias("count"), F.sum(kept).alias("kept"), F.sum("chance").alias("lower"))
+     .select("before", "count", left.alias("out_of"),
+             F.log10((1 - F.col("kept") / left) / (1 - F.col("lower"))).alias("backoff")).write.parquet(stored))
+    contexts = spark.read.parquet(stored)
+    weights = contexts.drop("count")
+    known = weights.where("before > 0")
+    of_known = known.toArrow()
+    backoff = np.zeros(start + 1)
+    backoff[of_known["before"].to_numpy()] = of_known["backoff"].to_numpy()
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            key, n = batch.column("key").to_numpy(), batch.column("n").to_numpy()
-            for k, value in enumerate((n, n * factors[np.minimum(n, KEPT_COUNTS + 1)], word_chance[key & (1 << BITS) - 1])):
-                out[k] += np.bincount(key >> BITS, value, start + 1)
-        at = np.flatnonzero(out[0])
-        yield pa.RecordBatch.from_arrays([pa.array(at), *(pa.array(x[at]) for x in out)], names=["context", "n", "kept", "lower"])
-
-    by_context = (pairs.mapInArrow(sums, "context long, n double, kept double, lower double").groupBy("context")
-                  .agg(F.sum("n"), F.sum("kept"), F.sum("lower")).toArrow())
-    count, kept, lower = np.ones(start + 1), np.zeros(start + 1), np.zeros(start + 1)
-    at = by_context[0].to_numpy()
-    for array, column in ((count, 1), (kept, 2), (lower, 3)):
-        array[at] = by_context[column].to_numpy()
-    full = lower > 1 - 1e-9  # every word was seen after it, so nothing is left to back off to
-    out_of = np.where(full, kept, np.where(count - kept > 1e-9, count, count + 1))
-    backoff = np.log10(np.where(full, 1, (1 - kept / out_of) / np.where(full, 1, 1 - lower)))
-    with np.errstate(divide="ignore"):
-        word_logs = np.log10(word_chance)
-
-    def gains(key: np.ndarray, n: np.ndarray) -> np.ndarray:
-        before, word = key >> BITS, key & (1 << BITS) - 1
-        chance = n * factors[np.minimum(n, KEPT_COUNTS + 1)] / out_of[before]
-        return np.log10(chance) - backoff[before] - word_logs[word]
-
-    def pair_gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            gain = gains(batch.column("key").to_numpy(), batch.column("n").to_numpy())
-            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(gain)], names=["key", "gain"])
+            key = pair_keys(batch.column("before").to_numpy(), batch.column("word").to_numpy())
+            yield pa.RecordBatch.from_arrays([pa.array(key), batch.column("gain")], names=["key", "gain"])
+
+    def gains(rows: DataFrame) -> DataFrame:
+        gain = F.log10(kept / F.col("out_of")) - F.col("backoff") - F.log10("chance")
+        full = joined(joined(rows, numbered, chances, "word"), known, weights, "before")
+        return full.select("before", "word", gain.alias("gain")).mapInArrow(keyed, "key long, gain double")
 
-    common = F.col("n") * pair_share >= tokens
-    top = pairs.where(common).toArrow().sort_by("key")
-    rest = (words.where(~often).select("key", F.log10(2 * F.col("n") + 1).alias("gain"))
-            .unionAll(pairs.where(~common).mapInArrow(pair_gains, "key long, gain double")))
-    top_keys = top["key"].to_numpy()
-    return KatzModel(tokens, types, keys, word_logs, backoff, float(np.log10(0.5 / rare)), top_keys,
-                     gains(top_keys, top["n"].to_numpy()), rest)
+    common = (F.col("n") * pair_share >= tokens) & (F.col("before") > 0) & (F.col("word") > 0)
+    top = gains(pairs.where(common)).toArrow().sort_by("key")
+    # each occurrence of a word is the context of one token, so its count is known here
+    base = F.log10(2 * F.col("count") + 1)
+    rest = (contexts.where("before < 0").select(F.col("before").alias("key"), (base + F.col("backoff")).alias("gain"), base.alias("base"))
+            .unionAll(gains(pairs.where(~common)).withColumn("base", F.lit(None).cast("double"))))
+    return KatzModel(tokens, types, keys, np.log10(np.concatenate([[0.5], n + 0.5]) / total), backoff,
+                     top["key"].to_numpy(), top["gain"].to_numpy(), rest)
 
 
 def score_texts(docs: DataFrame, model: KatzModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -213,25 +222,25 @@ def score_texts(docs: DataFrame, model: KatzModel, id_column: str = "doc_id", te
     empty text has one token, its end.  Rows with equal ids add up.
     """
     id_type = docs.schema[id_column].dataType.simpleString()
-    total = model.tokens + 0.5 * (model.types + 1)
-    unseen_word = np.log10(0.5 / total)
     sent = docs.sparkSession.sparkContext.broadcast(
-        (model.words, model.word_logs, model.backoff, model.unseen_log, model.pairs, model.gains))
+        (model.words, model.word_logs, model.backoff, model.pairs, model.gains))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each text what the arrays tell, under a key of its own, and the keys left to look up."""
-        words, word_logs, backoff, unseen_log, pairs, gains = sent.value
+        words, word_logs, backoff, pairs, gains = sent.value
+        start = len(words) + 1
         for batch in slices(batches):
             keys, rows = tokens_of(batch.column("text"))
             number = numbers_of(keys, words)
-            pair = pairs_of(number, rows, len(words) + 1)
-            score = backoff[pair >> BITS] + word_logs[number] + np.where(number == 0, unseen_log, 0)
+            codes = np.where(number > 0, number, keys.view(np.int64))
+            pair = pair_keys(codes_before(codes, rows, start), codes)
+            base = word_logs[number]
+            score = base + backoff[codes_before(number, rows, start)]
             left = np.ones(len(pair), bool)
             if len(pairs):
                 at = np.minimum(np.searchsorted(pairs, pair), len(pairs) - 1)
                 left = pairs[at] != pair
                 score += np.where(left, 0, gains[at])
-            base = np.where(number == 0, unseen_word, word_logs[number])
             row = np.repeat(np.arange(batch.num_rows), np.diff(rows))
             ask = np.concatenate([pair[left], keys[number == 0].view(np.int64)])
             of = np.concatenate([np.arange(batch.num_rows), row[left], row[number == 0]])
@@ -243,16 +252,15 @@ def score_texts(docs: DataFrame, model: KatzModel, id_column: str = "doc_id", te
                 [batch.column("id").take(pa.array(of)), pa.array(np.concatenate([own, ask])),
                  *(pa.concat_arrays([pa.array(x), none.cast(pa.int64())]) for x in counts),
                  *(pa.concat_arrays([pa.array(x), none]) for x in columns)],
-                names=["id", "key", "n_tokens", "known", "base", "score"])
+                names=["id", "key", "n_tokens", "known", "own_base", "score"])
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    asked = rows.mapInArrow(look_up, f"id {id_type}, key long, n_tokens long, known long, base double, score double")
-    is_word = F.col("key") < 0
+    asked = rows.mapInArrow(look_up, f"id {id_type}, key long, n_tokens long, known long, own_base double, score double")
     zero = F.lit(0.0)
     return (asked.join(model.rest, "key", "left").groupBy("id")
             .agg(F.sum("n_tokens").alias("n_tokens"),
-                 (F.sum("known") + F.count_if(is_word & F.col("gain").isNotNull())).alias("n_known"),
-                 (F.sum("base") + F.sum(F.when(is_word, F.coalesce("gain", zero)).otherwise(zero))).alias("base_score"),
+                 (F.sum("known") + F.count("base")).alias("n_known"),
+                 (F.sum("own_base") + F.sum(F.coalesce("base", zero))).alias("base_score"),
                  (F.sum("score") + F.sum(F.coalesce("gain", zero))).alias("score"))
             .withColumnRenamed("id", id_column))
 

@@ -23,11 +23,9 @@ def tokens(text):
 class PlainKatz:
     """The same model with dictionaries."""
 
-    def __init__(self, texts, word_share):
+    def __init__(self, texts):
         self.words = Counter(t for x in texts for t in tokens(x))
         self.n, self.v = sum(self.words.values()), len(self.words)
-        self.own = {w for w, c in self.words.items() if c * word_share >= self.n or w == END}
-        self.rare = sum(c for w, c in self.words.items() if w not in self.own) + 0.5 * (self.v - len(self.own) + 1)
         self.pairs = Counter(p for x in texts for p in self.pairs_of(x))
         seen = [0] * (KEPT_COUNTS + 2)
         for c in self.pairs.values():
@@ -35,37 +33,31 @@ class PlainKatz:
                 seen[c] += 1
         self.factor = discounts(seen)
 
-    def group(self, word):
-        return word if word in self.own else None
-
     def pairs_of(self, text):
-        words = ["<start>", *map(self.group, tokens(text))]
+        words = ["<start>", *tokens(text)]
         return list(zip(words, words[1:]))
 
-    def alone(self, group):
-        return (self.rare if group is None else self.words[group] + 0.5) / (self.n + 0.5 * (self.v + 1))
+    def alone(self, word):
+        return (self.words[word] + 0.5) / (self.n + 0.5 * (self.v + 1))
 
-    def chance(self, before, group):
+    def chance(self, before, word):
         after = {w: c for (h, w), c in self.pairs.items() if h == before}
         if not after:
-            return self.alone(group)
+            return self.alone(word)
         kept = {w: c * self.factor[min(c, KEPT_COUNTS + 1)] for w, c in after.items()}
         lower = sum(map(self.alone, after))
         total = sum(after.values())
-        if lower > 1 - 1e-9:
-            total = sum(kept.values())
-        elif total - sum(kept.values()) <= 1e-9:
+        if total - sum(kept.values()) <= 1e-9:
             total += 1
-        if group in kept:
-            return kept[group] / total
-        return (1 - sum(kept.values()) / total) / (1 - lower) * self.alone(group)
+        if word in kept:
+            return kept[word] / total
+        return (1 - sum(kept.values()) / total) / (1 - lower) * self.alone(word)
 
     def score(self, text):
-        total = sum(math.log10(self.chance(h, g)) for h, g in self.pairs_of(text))
-        return total + sum(math.log10((self.words[w] + 0.5) / self.rare) for w in tokens(text) if w not in self.own)
+        return sum(math.log10(self.chance(h, w)) for h, w in self.pairs_of(text))
 
     def base(self, text):
-        return sum(math.log10((self.words[w] + 0.5) / (self.n + 0.5 * (self.v + 1))) for w in tokens(text))
+        return sum(math.log10(self.alone(w)) for w in tokens(text))
 
 
 @pytest.fixture(scope="module")
@@ -81,7 +73,7 @@ def texts():
 @pytest.mark.parametrize("word_share, pair_share", [(1 << 16, 1 << 20), (100, 50), (1, 1)])
 def test_scores_equal_a_plain_model(spark, texts, word_share, pair_share):
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    plain = PlainKatz(texts[:70] + texts[80:], word_share)
+    plain = PlainKatz(texts[:70] + texts[80:])
     model = fit_katz(rows.where("doc_id < 70 OR doc_id >= 80"), word_share=word_share, pair_share=pair_share)
     assert (model.tokens, model.types) == (plain.n, plain.v)
     got = {r["doc_id"]: r for r in score_texts(rows, model).collect()}
@@ -94,10 +86,19 @@ def test_scores_equal_a_plain_model(spark, texts, word_share, pair_share):
 
 
 def test_chances_after_every_context_sum_to_one(texts):
-    plain = PlainKatz(texts, 100)
-    groups = {*plain.own, None}
-    for before in {"<start>", *groups}:
-        assert sum(plain.chance(before, g) for g in groups) == pytest.approx(1, abs=1e-9)
+    plain = PlainKatz(texts)
+    words = {*plain.words, "never seen"}
+    for before in {"<start>", *words}:
+        assert sum(plain.chance(before, w) for w in words) == pytest.approx(1, abs=1e-9)
+
+
+def test_pairs_of_rare_words_are_told_apart(spark):
+    """Made-up texts: the same rare words in a known and in an unknown order."""
+    rows = spark.createDataFrame([(0, "the " * 500), (1, "red fox dim owl"), (2, "red owl dim fox")], "doc_id long, text string")
+    model = fit_katz(rows.where("doc_id < 2"), word_share=10, pair_share=10)
+    got = {r["doc_id"]: r for r in score_texts(rows, model).collect()}
+    assert got[1]["base_score"] == pytest.approx(got[2]["base_score"])
+    assert got[1]["score"] > got[2]["score"] + 3
 
 
 def test_discounts_stay_between_none_and_half_an_occurrence_where_counts_are_few():
