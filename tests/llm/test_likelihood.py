@@ -6,6 +6,7 @@ import math
 import random
 import re
 from collections import Counter
+from itertools import accumulate
 
 import pytest
 
@@ -101,6 +102,28 @@ def test_pairs_of_rare_words_are_told_apart(spark):
     assert got[1]["score"] > got[2]["score"] + 3
 
 
+def shuffled_bytes(plan):
+    """What all exchanges of an executed plan have written."""
+    name = plan.nodeName()
+    below = ([plan.executedPlan()] if name == "AdaptiveSparkPlan" else [plan.plan()] if name.endswith("QueryStage")
+             else [plan.children().apply(i) for i in range(plan.children().size())])
+    own = plan.metrics().apply("shuffleBytesWritten").value() if name == "Exchange" else 0
+    return own + sum(map(shuffled_bytes, below))
+
+
+def test_scoring_shuffles_a_few_bytes_a_token(spark):
+    """Made-up texts, in which most pairs of words are rare."""
+    draw = random.Random(7)
+    words = [f"w{i}" for i in range(20_000)]
+    weights = list(accumulate(1 / (i + 1) for i in range(len(words))))
+    texts = [" ".join(draw.choices(words, cum_weights=weights, k=500)) for _ in range(600)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2)
+    scored = score_texts(rows, fit_katz(rows, word_share=1 << 16, pair_share=1 << 12))
+    tokens = sum(r["n_tokens"] for r in scored.collect())
+    assert tokens == 600 * 501
+    assert shuffled_bytes(scored._jdf.queryExecution().executedPlan()) < 20 * tokens
+
+
 def test_discounts_stay_between_none_and_half_an_occurrence_where_counts_are_few():
     assert list(discounts([0, 1, 0, 0, 0, 0, 0])) == [1, 0.5, 0.75, 2.5 / 3, 3.5 / 4, 0.9, 1]
     smooth = discounts([0, 1000, 400, 220, 140, 100, 75])
