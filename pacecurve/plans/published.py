Read each day header once per file and each count cell once

Symptom: published_feeds_report spent most of its CPU time on turning the cells of the count files into rows.
Evidence: Every cell carried its day header through the shuffle and parsed it again with several patterns, and later filters repeated the reading of the cell. On the larger input the stage after that shuffle took 75 of about 110 task seconds.
Fix: Headers become dates once per file and cells become numbers once, before the shuffle. The day columns are turned into rows afterwards, as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1484 -> 491 s, shuffle 1.44 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 45 -> 10 s, peak JVM execution memory of a task 311 -> 274 MB; at 6 GB of input CPU 7704 -> 2083 s, shuffle 10.82 -> 3.08 GB, spill 5.89 -> 0.00 GB, read 5.27 -> 5.27 GB, longest task 52 -> 36 s, peak JVM execution memory of a task 940 -> 571 MB; with hot keys, at 1 GB of input CPU 1436 -> 520 s, shuffle 1.44 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 45 -> 10 s, peak JVM execution memory of a task 311 -> 274 MB.

@@ -67,17 +67,22 @@ def published_counts(published: DataFrame, entities: DataFrame, rules: ReportRul
     Lines of other countries than ``entities`` go before the day columns are
     turned into rows.  Copies of a province's line, which name the country alike,
     count once; lines under another spelling of its name are added.
+
+    Day headers are read once per file and each cell once, before the cells
+    become rows: Spark would repeat an expression over the rows in every later
+    filter and sum.
     """
     parts = []
+    dates = F.transform("names", lambda name: header_date(name, DAY_HEADER))
+    counts = F.transform("cells", lambda cell: read_cell(cell, "bigint"))
     for series, feed in COUNT_FEEDS.items():
-        rows = file_lines(published, feed).select(
+        rows = file_lines(published, feed, dates=dates).select(
             cell_of("Province/State").alias("province"), cell_of("Country/Region").alias("country"),
-            replace_all(cell_of("Country/Region"), rules.feed_rewrites).alias("entity"),
-            F.arrays_zip("names", "cells").alias("days"))
-        rows = rows.join(entities, rows["entity"] == entities["location"], "left_semi").dropDuplicates(["province", "country"])
-        parts.append(rows.select("entity", F.lit(series).alias("series"), F.inline("days"))
-                     .select("entity", "series", header_date(F.col("names"), DAY_HEADER).alias("date"),
-                             read_cell(F.col("cells"), "bigint").alias("cumulative"))
+            replace_all(cell_of("Country/Region"), rules.feed_rewrites).alias("entity"), "dates", "cells")
+        rows = rows.join(entities, rows["entity"] == entities["location"], "left_semi")
+        rows = rows.select("province", "country", "entity", "dates", counts.alias("counts"))
+        rows = rows.dropDuplicates(["province", "country"])
+        parts.append(rows.select("entity", F.lit(series).alias("series"), F.inline(F.arrays_zip("dates", "counts")).alias("date", "cumulative"))
                      .where("date IS NOT NULL"))
     return reduce(DataFrame.unionByName, parts)
 

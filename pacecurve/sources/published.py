@@ -44,17 +44,24 @@ def split_fields(line: Column, sep: str = ",") -> Column:
     return F.transform(fields, clean)
 
 
-def file_lines(files: DataFrame, feed: str, sep: str = ",") -> DataFrame:
+def file_lines(files: DataFrame, feed: str, sep: str = ",", **of_header: Column) -> DataFrame:
     """One row per data line of the feed's files: ``file``, ``line`` (the header is
-    line 1), ``names`` (the header's fields) and ``cells`` (missing ones NULL)."""
+    line 1), ``names`` (the header's fields) and ``cells`` (missing ones NULL).
+
+    Columns ``of_header`` are computed from ``names`` once per file, not for
+    every line.
+    """
     whole = files.where(F.col("feed") == feed)
     whole = compute_once(whole, ["file"], _lines=F.split(F.regexp_replace("content", r"\n$", ""), "\n"))
     whole = compute_once(whole, ["file", "_lines"], names=split_fields(F.col("_lines")[0], sep))
-    rows = whole.select("file", "names", F.posexplode("_lines").alias("_at", "_text")).where("_at > 0")
-    rows = rows.select("file", (F.col("_at") + 1).cast("bigint").alias("line"), "names", "_text")
+    if of_header:
+        whole = compute_once(whole, ["file", "_lines", "names"], **of_header)
+    header = ["names", *of_header]
+    rows = whole.select("file", *header, F.posexplode("_lines").alias("_at", "_text")).where("_at > 0")
+    rows = rows.select("file", (F.col("_at") + 1).cast("bigint").alias("line"), *header, "_text")
     missing = lambda x: F.when((x == "") | (x == "NA"), F.lit(None)).otherwise(x)
-    rows = compute_once(rows, ["file", "line", "names"], _fields=split_fields(F.col("_text"), sep))
-    return compute_once(rows, ["file", "line", "names"], cells=F.transform("_fields", missing))
+    rows = compute_once(rows, ["file", "line", *header], _fields=split_fields(F.col("_text"), sep))
+    return compute_once(rows, ["file", "line", *header], cells=F.transform("_fields", missing))
 
 
 def read_cell(cell: Column, kind: str) -> Column:

@@ -154,6 +154,23 @@ def test_provinces_under_both_spellings_of_a_country_are_added(spark):
     assert sorted(r["cumulative"] for r in published.published_counts(files, entities).collect()) == [5, 7]
 
 
+def test_odd_count_files_keep_their_readable_cells(spark):
+    """Made-up file: an impossible day, a short and a long line, unreadable cells, line ends with carriage returns."""
+    content = "Country/Region,2/30/20,Province/State,1/22/20,1/23/20\r\nA,9,p,1\r\nA,9,q, 2 ,3,4\r\nA,9,r,x,\r\nNA,9,s,7,8\r\n"
+    files = spark.createDataFrame([("c", "confirmed", content), ("d", "deaths", None)], "file string, feed string, content string")
+    counts = published.published_counts(files, spark.createDataFrame([("A",)], "location string"))
+    first, second = date(2020, 1, 22), date(2020, 1, 23)
+    assert rows(counts) == sorted([("A", "cases", first, 1), ("A", "cases", second, None), ("A", "cases", first, 2), ("A", "cases", second, 3),
+                                   ("A", "cases", first, None), ("A", "cases", second, None)], key=str)
+
+
+def test_day_headers_are_read_before_lines_become_rows(spark, publication):
+    counts = published.published_counts(publication, spark.createDataFrame([("A",)], "location string")).where("series = 'cases'")
+    assert rows(counts) == [("A", "cases", date(2020, 1, 22), 3), ("A", "cases", date(2020, 1, 23), None)]
+    above, _, below = counts._jdf.queryExecution().optimizedPlan().toString().partition("posexplode")
+    assert "format_string" in below and "format_string" not in above
+
+
 def test_unreadable_cells_have_their_place(publication):
     assert rows(published.all_unreadable_cells(publication)) == [
         ("a.csv", 3, "date", "2021-02-30"), ("a.csv", 3, "people_vaccinated", "1,204"),
