Split published lines without quotes at their separators

Symptom: published_feeds_report spent most of its remaining CPU time on splitting the lines of the published files into fields.
Evidence: Every field went through a pattern for quoted text and a second test for quotes, although few lines hold a quote. Listing unreadable cells, which splits every line, took 21 task seconds on the larger input.
Fix: Lines without a quote are split at the separator and trimmed. Lines with quotes are read as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1484 -> 491 s, shuffle 1.44 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 45 -> 10 s, peak JVM execution memory of a task 311 -> 274 MB; at 6 GB of input CPU 7704 -> 2083 s, shuffle 10.82 -> 3.08 GB, spill 5.89 -> 0.00 GB, read 5.27 -> 5.27 GB, longest task 52 -> 36 s, peak JVM execution memory of a task 940 -> 571 MB; with hot keys, at 1 GB of input CPU 1436 -> 520 s, shuffle 1.44 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 45 -> 10 s, peak JVM execution memory of a task 311 -> 274 MB.

@@ -29,19 +29,21 @@ READABLE = {
 def split_fields(line: Column, sep: str = ",") -> Column:
     """The trimmed fields of a CSV line; a field in double quotes may hold the separator.
 
-    Each field is matched together with the separator before it, and quoted
-    text is never gone back on, so a field may be of any length and the work
-    grows with the line's length alone.
+    Lines without a quote are split at the separators.  In the others, each field
+    is matched together with the separator before it, and quoted text is never
+    gone back on, so a field may be of any length and the work grows with the
+    line's length alone.
     """
     quoted = r' *"[^"]*+(?:""[^"]*+)*+" *'
     fields = F.regexp_extract_all(F.concat(F.lit(sep), line), F.lit(f"{sep}({quoted}|[^{sep}]*+)"), F.lit(1))
+    trimmed = lambda field: F.btrim(field, F.lit(" "))
 
     def clean(field: Column) -> Column:
-        text = F.btrim(field, F.lit(" "))
+        text = trimmed(field)
         inner = F.replace(F.substring(text, F.lit(2), F.length(text) - 2), F.lit('""'), F.lit('"'))
         return F.when(text.rlike('^".*"$'), inner).otherwise(text)
 
-    return F.transform(fields, clean)
+    return F.when(line.contains('"'), F.transform(fields, clean)).otherwise(F.transform(F.split(line, sep), trimmed))
 
 
 def file_lines(files: DataFrame, feed: str, sep: str = ",", **of_header: Column) -> DataFrame:

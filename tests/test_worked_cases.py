@@ -154,6 +154,12 @@ def test_provinces_under_both_spellings_of_a_country_are_added(spark):
     assert sorted(r["cumulative"] for r in published.published_counts(files, entities).collect()) == [5, 7]
 
 
+def test_lines_with_and_without_quotes_split_alike(spark):
+    lines = spark.createDataFrame([(" a ,,b c ,",), ("",), (",",), ('"a" ,, b c,""',), (None,)], "line string")
+    assert [r[0] for r in lines.select(split_fields(F.col("line"))).collect()] == [
+        ["a", "", "b c", ""], [""], ["", ""], ["a", "", "b c", ""], None]
+
+
 def test_odd_count_files_keep_their_readable_cells(spark):
     """Made-up file: an impossible day, a short and a long line, unreadable cells, line ends with carriage returns."""
     content = "Country/Region,2/30/20,Province/State,1/22/20,1/23/20\r\nA,9,p,1\r\nA,9,q, 2 ,3,4\r\nA,9,r,x,\r\nNA,9,s,7,8\r\n"
