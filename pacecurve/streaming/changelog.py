@@ -10,6 +10,7 @@ with the stream's age; no earlier file is ever rewritten.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -34,20 +35,33 @@ def _newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values], BATCH)
 
 
-def _since_base(spark: SparkSession, path: str) -> DataFrame:
-    """The newest base table and the batches after it; earlier batches aren't read."""
+def _last(table: DataFrame, folder: str) -> int:
+    """The highest number among the ``<folder>=<n>`` folders of a stored table, from its file names alone."""
+    return max((int(found[1]) for f in table.inputFiles() if (found := re.search(f"/{folder}=([0-9]+)/", f))), default=-1)
+
+
+def _bases(path: str) -> str:
+    return f"{path.rstrip('/')}-base"
+
+
+def _merged(spark: SparkSession, path: str, keys: Sequence[str]) -> tuple[DataFrame, int, int]:
+    """The newest version of every key with its batch, the last batch in the
+    changelog, and the last one that is folded into a base table.
+
+    Batches up to the newest base aren't read.  A base has one row per key, so
+    it is the answer itself until another batch comes.
+    """
     changes = spark.read.parquet(path)
+    last = _last(changes, BATCH)
     try:
         bases = spark.read.parquet(_bases(path))
     except AnalysisException:  # never compacted
-        return changes
-    upto = bases.agg(F.max(UPTO)).first()[0]
+        return _newest(changes, keys), last, -1
+    upto = _last(bases, UPTO)
     base = bases.where(F.col(UPTO) == upto).drop(UPTO)
-    return changes.where(F.col(BATCH) > upto).unionByName(base)
-
-
-def _bases(path: str) -> str:
-    return f"{path.rstrip('/')}-base"
+    if upto >= last:
+        return base, last, upto
+    return _newest(changes.where(F.col(BATCH) > upto).unionByName(base), keys), last, upto
 
 
 def compact(spark: SparkSession, path: str, keys: Sequence[str]) -> int:
@@ -55,13 +69,14 @@ def compact(spark: SparkSession, path: str, keys: Sequence[str]) -> int:
 
     Run it between runs of the stream.  Readers use a base only once it is
     complete, so a compaction that fails changes nothing and can be repeated.
+    Without a new batch there is nothing to write.
     """
-    last = spark.read.parquet(path).agg(F.max(BATCH)).first()[0]
-    _newest(_since_base(spark, path).where(F.col(BATCH) <= last), keys).write.mode("overwrite").option(
-        "partitionOverwriteMode", "static").parquet(f"{_bases(path)}/{UPTO}={last}")
+    merged, last, upto = _merged(spark, path, keys)
+    if last > upto:
+        merged.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{_bases(path)}/{UPTO}={last}")
     return last
 
 
 def current(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
     """The newest version of every key in the changelog at ``path``."""
-    return _newest(_since_base(spark, path), keys).drop(BATCH)
+    return _merged(spark, path, keys)[0].drop(BATCH)

@@ -124,3 +124,23 @@ def test_compaction_keeps_the_newest_rows_and_spares_old_batches(spark):
     assert "batch_id" in plan and "PartitionFilters: [isnotnull(batch_id" in plan
     assert compact(spark, path, ["k"]) == 2
     assert sorted(map(tuple, current(spark, path, ["k"]).collect())) == [("a", 2), ("b", 3), ("c", 3)]
+
+
+def test_a_compacted_changelog_is_read_as_it_is_stored(spark):
+    path = f"{fresh_dir(spark, 'changelog')}/changes"
+    write = changelog_writer(path)
+    batch = lambda *rows: spark.createDataFrame(rows, "k string, v long")
+    write(batch(("a", 1), (None, 1), ("b", None)), 0)
+    write(batch(("a", 2), (None, 2)), 1)
+    merged = current(spark, path, ["k"])
+    found = sorted(map(tuple, merged.collect()), key=str)
+    assert found == [("a", 2), ("b", None), (None, 2)]
+    compact(spark, path, ["k"])
+    stored = current(spark, path, ["k"])
+    assert stored.schema == merged.schema and sorted(map(tuple, stored.collect()), key=str) == found
+    plan = stored._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "Aggregate" not in plan and "Exchange" not in plan
+    write(batch(), 2)  # a batch without rows
+    for _ in range(2):
+        assert sorted(map(tuple, current(spark, path, ["k"]).collect()), key=str) == found
+        compact(spark, path, ["k"])
